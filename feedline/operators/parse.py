@@ -62,11 +62,20 @@ def _all(cols: list[Column]) -> Column:
 
 
 def _parse(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Decode and parse each record exactly once.
+
+    The parsed struct is produced by a one-element ``explode``: the
+    optimizer may not move filters on its fields below that generator, so
+    ``from_json`` runs once per record instead of once per filter that
+    references a field (predicate pushdown would otherwise copy the call
+    into every condition above it).
+    """
     schema = T.StructType(list(spec.schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
     text = records.select(
         "topic", "partition", "offset", "arrival_ts", decode_utf8("value").alias("raw_payload")
     )
-    return text.withColumn(_PARSED, F.from_json("raw_payload", schema, JSON_READ_OPTIONS))
+    parsed = F.from_json("raw_payload", schema, JSON_READ_OPTIONS)
+    return text.select("*", F.explode(F.array(parsed)).alias(_PARSED))
 
 
 def _field(name: str) -> Column:
