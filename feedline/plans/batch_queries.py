@@ -21,13 +21,10 @@ from feedline.operators.parse import parse_fields_kept
 from feedline.operators.quality import fill_defaults, line_amount as add_line_amount
 from feedline.operators.quality import normalize_case, require_fields, stamp_ingest, trim_text
 from feedline.plans import feeds
-from feedline.plans.feeds import Clock
+from feedline.plans.feeds import REPLAY_CLOCK, Clock
 from feedline.sources import decoded_records, from_offsets, start_offsets_at
 from feedline.spec import FEEDS, SALES, SOCIAL, WEB, FeedSpec
 
-# Ingest clock of replays over captured topic tables (the day after the captured week).
-REPLAY_CLOCK = "2025-03-10T00:00:00Z"
-
 # Broker time from which the offset scan report starts reading each partition.
 SCAN_FROM = "2025-03-04T00:00:00Z"
 

@@ -26,6 +26,10 @@ from feedline.spec import FEEDS, FeedSpec
 
 Clock = datetime | str | None
 
+# Ingest clock of replays over captured topic tables (the day after the captured week),
+# fixed so that a replay is reproducible.
+REPLAY_CLOCK = "2025-03-10T00:00:00Z"
+
 
 def topic_path(base: str, spec: FeedSpec) -> str:
     return f"{base.rstrip('/')}/{spec.topic}.parquet"

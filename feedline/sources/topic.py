@@ -37,6 +37,7 @@ RECORD_FIELDS = ("key", "value", "topic", "partition", "offset", "arrival_ts", "
 # Kafka offset sentinels in a startingOffsets JSON document.
 _EARLIEST = -2
 _LATEST = -1
+_AFTER_LAST = 2**63 - 1
 
 
 def as_records(raw: DataFrame) -> DataFrame:
@@ -62,7 +63,21 @@ def read_topic_files_stream(
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return as_records(reader.parquet(path))
+    return as_records(reader.parquet(stream_glob(path)))
+
+
+def stream_glob(path: str) -> str:
+    """A glob naming exactly ``path``.
+
+    The file stream source wants a folder or a glob, not a file: a table
+    kept as one Parquet file (``x.parquet``) is named by the one-way
+    alternation ``{x.parquet}``, which matches that file, or that folder
+    when the table is a folder of part files.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    if not name or any(ch in name for ch in "*?[{"):
+        return path
+    return f"{parent}/{{{name}}}"
 
 
 def starting_offsets_json(topic: str, start: str | Mapping[int, int]) -> str:
@@ -140,7 +155,8 @@ def from_offsets(records: DataFrame, start: str | Mapping[int, int]) -> DataFram
         if start == "latest":
             return records.where(F.lit(False))
         raise ValueError(f"start must be 'earliest', 'latest' or a mapping, not {start!r}")
-    explicit = {int(p): int(o) for p, o in start.items() if int(o) != _EARLIEST}
+    # -2 (earliest) keeps the whole partition; -1 (latest) keeps none of it.
+    explicit = {int(p): (_AFTER_LAST if int(o) == _LATEST else int(o)) for p, o in start.items() if int(o) != _EARLIEST}
     if not explicit:
         return records
     pairs: list[Column] = []
