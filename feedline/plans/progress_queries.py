@@ -59,3 +59,71 @@ def progress_metrics_publish(spark: SparkSession, base: str) -> DataFrame:
     for _ in range(2):
         publish_metrics(progress.progress_metrics(log), table)
     return spark.read.parquet(table).select(*METRIC_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over a view named query_progress, used by the tests
+# to check the reports above independently of Spark's JSON reader.
+
+_PARSED_LINES_SQL = """
+    SELECT app_name, polled_at, progress::JSON AS j
+    FROM query_progress
+    WHERE json_valid(progress) AND json_type(progress::JSON) = 'OBJECT'
+"""
+
+_DISTINCT_BATCHES_SQL = f"""
+    SELECT * FROM (
+        SELECT app_name, polled_at, j,
+               j->>'$.name' AS query_name,
+               j->>'$.runId' AS run_id,
+               TRY_CAST(j->>'$.batchId' AS BIGINT) AS batch_id,
+               row_number() OVER (PARTITION BY j->>'$.runId', TRY_CAST(j->>'$.batchId' AS BIGINT)
+                                  ORDER BY polled_at, app_name) AS n
+        FROM ({_PARSED_LINES_SQL})
+    ) WHERE n = 1
+"""
+
+PROGRESS_METRICS_SQL = f"""
+WITH b AS ({_DISTINCT_BATCHES_SQL})
+SELECT app_name, query_name, run_id, batch_id, 'InputRowsPerSecond' AS metric_name,
+       CASE WHEN json_type(j, '$.inputRowsPerSecond') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(j->>'$.inputRowsPerSecond' AS DOUBLE) ELSE 0.0 END AS value,
+       'Count/Second' AS unit
+FROM b
+UNION ALL
+SELECT app_name, query_name, run_id, batch_id, 'ProcessedRowsPerSecond',
+       CASE WHEN json_type(j, '$.processedRowsPerSecond') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(j->>'$.processedRowsPerSecond' AS DOUBLE) ELSE 0.0 END,
+       'Count/Second'
+FROM b
+UNION ALL
+SELECT app_name, query_name, run_id, batch_id, 'BatchDurationMs',
+       CASE WHEN json_type(j, '$.durationMs.addBatch') IN ('BIGINT', 'UBIGINT')
+            THEN CAST(j->>'$.durationMs.addBatch' AS DOUBLE) ELSE 0.0 END,
+       'Milliseconds'
+FROM b
+"""
+
+PROGRESS_BATCH_GAPS_SQL = f"""
+WITH l AS (
+    SELECT j->>'$.name' AS query_name, j->>'$.runId' AS run_id, TRY_CAST(j->>'$.batchId' AS BIGINT) AS batch_id
+    FROM ({_PARSED_LINES_SQL})
+)
+SELECT query_name, run_id,
+       min(batch_id) AS first_batch,
+       max(batch_id) AS last_batch,
+       count(DISTINCT batch_id) AS batches_seen,
+       max(batch_id) - min(batch_id) + 1 - count(DISTINCT batch_id) AS batches_missing,
+       count(*) - count(DISTINCT batch_id) AS repeat_polls
+FROM l
+GROUP BY query_name, run_id
+"""
+
+LATE_ROWS_DROPPED_SQL = f"""
+WITH b AS ({_DISTINCT_BATCHES_SQL})
+SELECT query_name, run_id, count(*) AS batches,
+       CAST(sum(coalesce(list_sum(list_transform(
+           CAST(json_extract(j, '$.stateOperators[*].numRowsDroppedByWatermark') AS VARCHAR[]),
+           lambda x: coalesce(TRY_CAST(x AS BIGINT), 0))), 0)) AS BIGINT) AS dropped_rows
+FROM b
+GROUP BY query_name, run_id
+"""
