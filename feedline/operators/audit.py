@@ -92,3 +92,31 @@ def approx_distinct_keys(accepted_rows: DataFrame, spec: FeedSpec, rsd: float =
     return accepted_rows.groupBy(floor_hour("arrival_ts").alias("arrival_hour")).agg(
         F.approx_count_distinct(key, rsd).alias("keys")
     ).select(F.lit(spec.label).alias("feed"), "arrival_hour", "keys")
+
+
+def event_lag_profile(accepted_rows: DataFrame, spec: FeedSpec, delay_minutes: int = 10) -> DataFrame:
+    """How far event time trails arrival, per UTC arrival hour: the input for
+    choosing a watermark delay.
+
+    ``lag_s`` is arrival minus event time in seconds (negative when the
+    event time lies ahead of arrival).  Percentiles are approximate
+    (``percentile_approx``, mergeable sketches, so a hot hour is combined
+    map-side); ``beyond_delay`` counts rows whose lag exceeds the delay.
+    """
+    lag = (F.unix_micros("arrival_ts") - F.unix_micros(spec.event_time)) / F.lit(1_000_000.0)
+    rows = accepted_rows.select(floor_hour("arrival_ts").alias("arrival_hour"), lag.alias("lag_s"))
+    return rows.groupBy("arrival_hour").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.percentile_approx("lag_s", [0.5, 0.95, 0.99], 10_000).alias("_p"),
+        F.max("lag_s").alias("max_lag_s"),
+        F.count_if(F.col("lag_s") > delay_minutes * 60).alias("beyond_delay"),
+    ).select(
+        F.lit(spec.label).alias("feed"),
+        "arrival_hour",
+        "rows",
+        F.col("_p")[0].alias("p50_lag_s"),
+        F.col("_p")[1].alias("p95_lag_s"),
+        F.col("_p")[2].alias("p99_lag_s"),
+        "max_lag_s",
+        "beyond_delay",
+    )

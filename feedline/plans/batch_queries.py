@@ -256,6 +256,14 @@ def approx_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def event_lag_profile(spark: SparkSession, base: str, delay_minutes: int = 10) -> DataFrame:
+    """Per feed and UTC arrival hour: lag percentiles of arrival behind event time and
+    rows beyond the watermark delay."""
+    return union_feeds(
+        *[audit.event_lag_profile(feeds.accepted(spark, base, spec), spec, delay_minutes) for spec in FEEDS.values()]
+    )
+
+
 def watermark_late_rows(spark: SparkSession, base: str, delay_minutes: int = 10) -> DataFrame:
     """Accepted rows a 10-minute event-time watermark would drop, judged in arrival order."""
     rows = union_feeds(

@@ -62,18 +62,21 @@ def run_batch_ingest(
     outputs: Sequence[str] = (DLQ, ENVELOPES),
     partition_by: Sequence[str] = ("source",),
     specs: Mapping[str, FeedSpec] = FEEDS,
+    keep_parsed: bool = True,
 ) -> BatchIngestResult:
     """Run the batch ingest on topic record frames keyed by feed label.
 
     ``outputs`` chooses what to write this time ('dlq', 'envelopes'); a
     partial run followed by a full one gives the same folders as one full
-    run.
+    run.  ``keep_parsed`` keeps each feed's parsed records on the executors
+    (memory, then local disk) between the dead-letter and the envelope
+    writes, so JSON is parsed once; turn it off when executors lack the disk
+    to hold a parsed copy of the input, and the second write parses again.
     """
     run_id = run_id or default_run_id(topics, clock)
-    parsed = {
-        label: parse_records(records, specs[label]).persist(StorageLevel.MEMORY_AND_DISK)
-        for label, records in topics.items()
-    }
+    parsed = {label: parse_records(records, specs[label]) for label, records in topics.items()}
+    if keep_parsed and DLQ in outputs and ENVELOPES in outputs:
+        parsed = {label: p.persist(StorageLevel.MEMORY_AND_DISK) for label, p in parsed.items()}
     written, skipped = [], []
     try:
         if DLQ in outputs:
@@ -92,7 +95,8 @@ def run_batch_ingest(
             (written if ok else skipped).append(output_path)
     finally:
         for p in parsed.values():
-            p.unpersist()
+            if p.storageLevel.useMemory or p.storageLevel.useDisk:
+                p.unpersist()
     return BatchIngestResult(run_id, tuple(written), tuple(skipped))
 
 

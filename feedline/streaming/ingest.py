@@ -41,6 +41,16 @@ COPY_HORIZON = "7 days"
 
 MAIN_QUERY = "unified_analytics_stream"
 
+# Session settings for long-running ingest with large dedup state: state kept in
+# RocksDB off the JVM heap, changelog checkpoints so each commit uploads only the
+# changes, and a fixed shuffle width (a stateful checkpoint pins it anyway).
+LARGE_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.maintenanceInterval": "60s",
+}
+
 
 def clean_stream(records: DataFrame, spec: FeedSpec, clock: Clock = None) -> DataFrame:
     """Cleaned feed rows, first copy per key within the event-time watermark."""

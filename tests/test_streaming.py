@@ -61,3 +61,21 @@ def test_restart_keeps_state_and_offsets(spark, scratch):
     after = _drain(spark, src, out, chk)
     assert after == [("a", "11:00"), ("z", "10:51")]
     assert _drain(spark, src, out, chk) == after
+
+
+def test_large_state_settings_run(spark, scratch):
+    from feedline.streaming.ingest import LARGE_STATE_CONF
+
+    before = {k: spark.conf.get(k, None) for k in LARGE_STATE_CONF}
+    for k, v in LARGE_STATE_CONF.items():
+        spark.conf.set(k, v)
+    try:
+        src = os.path.join(scratch, "in")
+        _write_file(src, 0, [("a", "10:00"), ("a", "10:01"), ("b", "10:02")])
+        assert _drain(spark, src, os.path.join(scratch, "out"), os.path.join(scratch, "chk")) == [("a", "10:00"), ("b", "10:02")]
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -168,3 +168,21 @@ def test_keep_latest_values_as_parsed(spark, base, model):
         last = max(by_key[r["transaction_id"]], key=lambda x: (x["arrival_ts"], x["partition"], x["offset"]))
         assert (r["partition"], r["offset"]) == (last["partition"], last["offset"])
         assert r["price"] == last["fields"]["price"] and r["quantity"] == last["fields"]["quantity"]
+
+
+def test_event_lag_profile(spark, base, model):
+    lags = defaultdict(list)
+    for feed, rows in model.items():
+        for r in rows:
+            if r["reason"] is None:
+                hour = _utc(r["arrival_ts"]).replace(minute=0, second=0, microsecond=0)
+                lags[(feed, hour)].append((_utc(r["arrival_ts"]) - r["fields"]["timestamp"]).total_seconds())
+    got = {(r["feed"], _utc(r["arrival_hour"])): r for r in bq.event_lag_profile(spark, base).collect()}
+    assert got.keys() == lags.keys()
+    for k, values in lags.items():
+        r = got[k]
+        values.sort()
+        assert r["rows"] == len(values)
+        assert abs(r["max_lag_s"] - values[-1]) < 1e-6
+        assert r["beyond_delay"] == sum(v > 600 for v in values)
+        assert r["p50_lag_s"] in values and r["p99_lag_s"] <= values[-1]
