@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedline.session import checkpoint_root
 from feedline.spec import ARRIVAL_ORDER, FeedSpec
 
 
@@ -77,6 +78,7 @@ def late_flags(
        number of groups, both fixed by the caller, not by the data).
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = chunks or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     part = [group] if group else []
     order = [F.col(c).asc() for c in ARRIVAL_ORDER]

@@ -1,7 +1,8 @@
 """Batch reports over the captured topic tables, checked against the brute-force model."""
 
+import json
 from collections import Counter, defaultdict
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -186,3 +187,85 @@ def test_event_lag_profile(spark, base, model):
         assert abs(r["max_lag_s"] - values[-1]) < 1e-6
         assert r["beyond_delay"] == sum(v > 600 for v in values)
         assert r["p50_lag_s"] in values and r["p99_lag_s"] <= values[-1]
+
+
+def _accepted(model, feed):
+    return {(r["partition"], r["offset"]): r for r in model[feed] if r["reason"] is None}
+
+
+def test_per_record_steps(spark, base, model):
+    web, sales, social = _accepted(model, "web"), _accepted(model, "sales"), _accepted(model, "social")
+
+    def got(query):
+        return {(r["partition"], r["offset"]): r for r in query(spark, base).collect()}
+
+    fw = got(bq.fill_defaults_web)
+    assert fw.keys() == web.keys()
+    for k, r in fw.items():
+        f = web[k]["fields"]
+        assert r["status"] == (0 if f["status"] is None else f["status"])
+        assert r["method"] == ("GET" if f["method"] is None else f["method"])
+    nm = got(bq.normalize_method_case)
+    assert all(r["method"] == ("GET" if web[k]["fields"]["method"] is None else web[k]["fields"]["method"]).upper()
+               for k, r in nm.items())
+    la = got(bq.line_amount)
+    assert la.keys() == sales.keys()
+    for k, r in la.items():
+        f = sales[k]["fields"]
+        price = 0.0 if f["price"] is None else f["price"]
+        qty = 1 if f["quantity"] is None else f["quantity"]
+        assert (r["price"], r["quantity"], r["amount"], r["currency"]) == (price, qty, price * qty, f["currency"])
+    tp = got(bq.trim_post_text)
+    assert all(r["text"] == social[k]["fields"]["text"].strip(" ") for k, r in tp.items())
+    nl = got(bq.normalize_lang_case)
+    assert all(r["lang"] == ("en" if social[k]["fields"]["lang"] is None else social[k]["fields"]["lang"]).lower()
+               for k, r in nl.items())
+    tf = got(bq.tag_feed_social)
+    assert all(r["source"] == "social" and r["source_original"] == social[k]["fields"]["source"] for k, r in tf.items())
+    vs = got(bq.valid_sales_records)
+    assert vs.keys() == sales.keys()
+    rq = got(bq.require_fields_sales)
+    assert rq.keys() == sales.keys()
+    st = got(bq.stamp_ingest_time)
+    assert {_utc(r["ingest_ts"]).isoformat() for r in st.values()} == {"2025-03-10T00:00:00+00:00"}
+
+
+def test_scan_offsets(spark, base):
+    recs = brute.load_records(base, "web")
+    cut = datetime(2025, 3, 4, tzinfo=UTC)
+    start = {}
+    for r in recs:
+        if _utc(r["timestamp"]) >= cut:
+            start[r["partition"]] = min(start.get(r["partition"], r["offset"]), r["offset"])
+    want = {(r["partition"], r["offset"]): brute.decode(r["value"]) for r in recs
+            if r["partition"] not in start or r["offset"] >= start[r["partition"]]}
+    got = {(r["partition"], r["offset"]): r["value_text"] for r in bq.feed_scan_offsets(spark, base).collect()}
+    assert got == want
+
+
+def test_envelopes_and_row_json(spark, base):
+    for feed, query in (("web", bq.envelope_web), ("sales", bq.envelope_sales), ("social", bq.envelope_social)):
+        want = brute.clean(base, feed)
+        rows = query(spark, base).collect()
+        assert len(rows) == len(want)
+        for r in rows:
+            p = json.loads(r["payload_json"])
+            assert r["source"] == feed == p["source"]
+            key = tuple(p.get(k) for k in brute.KEYS[feed])
+            assert _utc(r["timestamp"]).isoformat(timespec="milliseconds").replace("+00:00", "Z") == p["timestamp"]
+            assert p["ingest_ts"] == "2025-03-10T00:00:00.000Z"
+            assert None not in p.values()
+            assert key[0] is not None or feed == "web"
+    rows = bq.sales_row_json(spark, base).collect()
+    clean = brute.clean(base, "sales")
+    for r in rows:
+        p = json.loads(r["json"])
+        assert list(p)[0] == "timestamp" and p["transaction_id"] == r["transaction_id"]
+        w = clean[(r["transaction_id"],)]
+        assert p["amount"] == w["amount"] and p.get("currency") == w["currency"]
+    unpacked = {r["transaction_id"]: r for r in bq.envelope_unpack_sales(spark, base).collect()}
+    assert unpacked.keys() == {k[0] for k in clean}
+    for (tid,), w in clean.items():
+        u = unpacked[tid]
+        assert (u["price"], u["quantity"], u["amount"], u["currency"]) == (w["price"], w["quantity"], w["amount"], w["currency"])
+        assert abs((_utc(u["timestamp"]) - w["timestamp"]).total_seconds()) < 0.001
