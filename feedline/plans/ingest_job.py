@@ -18,7 +18,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.operators.envelope import ENVELOPE_COLUMNS, envelope, union_feeds
@@ -42,6 +42,12 @@ class BatchIngestResult:
     skipped: tuple[str, ...]
 
 
+def _one_per_record(rejects: DataFrame) -> DataFrame:
+    """Re-captured copies of a rejected record (same partition and offset) land once."""
+    w = Window.partitionBy("partition", "offset").orderBy(F.col("arrival_ts").asc())
+    return rejects.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def default_run_id(topics: Mapping[str, DataFrame], clock: Clock) -> str:
     """Digest of the input files of every feed and of the clock."""
     h = hashlib.sha256()
@@ -81,7 +87,7 @@ def run_batch_ingest(
     try:
         if DLQ in outputs:
             for label, p in parsed.items():
-                rejects = route_invalid(p, specs[label]).dropDuplicates(["partition", "offset"])
+                rejects = _one_per_record(route_invalid(p, specs[label]))
                 target = f"{dlq_root.rstrip('/')}/{label}"
                 (written if append_once(rejects.select(*DLQ_COLUMNS), target, run_id) else skipped).append(target)
         if ENVELOPES in outputs:
@@ -130,7 +136,7 @@ def unified_batch_ingest(spark: SparkSession, base: str, clock: Clock = REPLAY_C
     return read_envelopes(spark, out)
 
 
-def dlq_write(spark: SparkSession, base: str) -> DataFrame:
+def dead_letters_batch(spark: SparkSession, base: str) -> DataFrame:
     """Dead letters of the three feeds written to ``<dlq>/<feed>`` and read back."""
     out, dlq = _replay_folders(spark, "dlq-write")
     run_batch_ingest(topic_tables(spark, base), out, dlq, outputs=(DLQ,))

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,8 +167,15 @@ def from_offsets(records: DataFrame, start: str | Mapping[int, int]) -> DataFram
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record (topic, partition, offset): drops re-captured copies."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
+    """One row per record (topic, partition, offset): drops re-captured copies.
+
+    ``row_number() = 1`` per record id: Spark plans it with a partial group
+    limit before the shuffle.  (A subset ``dropDuplicates`` gives the same
+    rows, but its first-value aggregate trips the optimizer when the result
+    is later compared with ``exceptAll`` / ``subtract``.)
+    """
+    w = Window.partitionBy("topic", "partition", "offset").orderBy(F.col("arrival_ts").asc())
+    return records.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
 def decoded_records(records: DataFrame) -> DataFrame:

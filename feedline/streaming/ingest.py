@@ -165,3 +165,38 @@ def start_unified_ingest(
         for label, records in dlq_sources.items()
     }
     return IngestHandles(main, dlq)
+
+
+def start_kafka_ingest(
+    spark,
+    bootstrap_servers: str,
+    output_path: str,
+    dlq_root: str,
+    checkpoint_root: str,
+    starting_offsets: Mapping[str, str | Mapping[int, int]] | str = "latest",
+    kafka_options: Mapping[str, str] | None = None,
+    trigger: str | None = DEFAULT_TRIGGER,
+    clock: Clock = None,
+    score: Scorer | None = None,
+    specs: Mapping[str, FeedSpec] = FEEDS,
+) -> IngestHandles:
+    """The unified ingest reading each feed's Kafka topic.
+
+    The main and dead-letter queries of a feed read its topic with the same
+    starting offsets ('latest', 'earliest', or per partition, given per feed
+    label or once for all) and the same caller options; offsets are only
+    used on a query's first start, later starts resume from the checkpoint.
+    """
+    from feedline.sources import read_kafka_stream
+
+    def start_of(label: str):
+        return starting_offsets if isinstance(starting_offsets, str) else starting_offsets.get(label, "latest")
+
+    def read(label: str) -> DataFrame:
+        return read_kafka_stream(spark, bootstrap_servers, specs[label].topic, start_of(label), False, kafka_options)
+
+    return start_unified_ingest(
+        {label: read(label) for label in specs},
+        {label: read(label) for label in specs},
+        output_path, dlq_root, checkpoint_root, trigger=trigger, clock=clock, score=score, specs=specs,
+    )

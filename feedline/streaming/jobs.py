@@ -9,6 +9,8 @@ record source (:func:`feedline.sources.read_kafka_stream`) and the trigger.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedline.operators.dedup import keep_latest
@@ -19,7 +21,7 @@ from feedline.plans.feeds import REPLAY_CLOCK, Clock, topic_path
 from feedline.plans.ingest_job import read_dead_letters, read_envelopes
 from feedline.plans.progress_queries import progress_log_path
 from feedline.session import new_work_dir
-from feedline.sinks.parquet import AVAILABLE_NOW, write_dlq_stream, write_parquet_stream
+from feedline.sinks.parquet import AVAILABLE_NOW, append_once, write_dlq_stream, write_parquet_stream
 from feedline.sources import read_topic_files_stream
 from feedline.sources.topic import stream_glob
 from feedline.spec import FEEDS, SALES, SOCIAL, WEB, FeedSpec
@@ -90,6 +92,19 @@ def social_feed_ingest(spark: SparkSession, base: str, clock: Clock = REPLAY_CLO
     return _feed_ingest(spark, base, SOCIAL, clock)
 
 
+def dlq_write(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records appended by one dead-letter query per feed (own folder and
+    checkpoint, Spark's default trigger), run until the input is processed, then stopped."""
+    _, dlq, checkpoints = _work(spark, "dlq-write")
+    for label, spec in FEEDS.items():
+        q = write_dlq_stream(reject_stream(topic_stream(spark, base, spec), spec), dlq, checkpoints, label, None)
+        try:
+            q.processAllAvailable()
+        finally:
+            q.stop()
+    return read_dead_letters(spark, dlq)
+
+
 def dead_letter_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Every rejected record of the three topics landed in ``<dlq>/<feed>`` by streams."""
     _, dlq, checkpoints = _work(spark, "dead-letter-ingest")
@@ -149,12 +164,26 @@ def latest_from_landed(spark: SparkSession, landed_path: str, spec: FeedSpec) ->
     return keep_latest(landed, spec.key)
 
 
+def rebuild_latest(spark: SparkSession, landed_path: str, latest_root: str, spec: FeedSpec) -> str:
+    """Write the latest-wins table of a landed table as a new version under
+    ``latest_root`` (one folder per set of landed files) and return its path.
+
+    Versions are never rewritten: readers of an older version keep a
+    consistent table while the next one is built.
+    """
+    landed = spark.read.parquet(landed_path)
+    version = hashlib.sha256("\n".join(sorted(landed.inputFiles())).encode()).hexdigest()[:16]
+    path = f"{latest_root.rstrip('/')}/version={version}"
+    append_once(keep_latest(landed, spec.key), path, "rebuild")
+    return path
+
+
 def latest_wins_corrections(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> DataFrame:
     """Sales landed without stream dedup, then the latest arrival per transaction kept."""
     work = new_work_dir(spark, "latest-wins")
     q = land_accepted(topic_stream(spark, base, SALES), SALES, f"{work}/landed", f"{work}/checkpoint", clock)
     q.awaitTermination()
-    latest = latest_from_landed(spark, f"{work}/landed", SALES)
+    latest = spark.read.parquet(rebuild_latest(spark, f"{work}/landed", f"{work}/latest", SALES))
     return latest.select(
         "transaction_id", "partition", "offset", "arrival_ts", "timestamp", "user_id", "product_id",
         "price", "quantity", "currency", "amount", "ingest_ts",
