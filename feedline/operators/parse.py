@@ -15,8 +15,8 @@ by U+FFFD; names are case-sensitive and unknown fields are ignored; anything
 after the first JSON object is ignored; a string field takes the text of any
 JSON scalar (or an object's JSON text); an int needs a 32-bit JSON integer,
 a double a JSON number (no NaN/Infinity tokens); a timestamp is ISO-8601
-with ``T`` or a space, up to 6 fraction digits, ``Z``, an offset or no zone
-(read as UTC), or epoch seconds as a JSON integer.  Unreadable optional
+text with ``T`` or a space, up to 6 fraction digits, ``Z``, an offset or no
+zone (read as UTC), or epoch seconds as a JSON integer.  Unreadable optional
 fields become NULL.  Typed fields are NULL on rejected rows.
 
 Nothing is dropped here: rejected records stay in the frame with their raw
@@ -61,21 +61,81 @@ def _all(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, cols)
 
 
+# ISO-8601 text a timestamp field accepts: date, 'T' or a space, time with up to
+# six fraction digits, then 'Z', an offset or nothing (read as UTC).
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# Epoch seconds whose microseconds still fit a 64-bit timestamp.
+_MAX_EPOCH_SECONDS = 9_223_372_036_854
+
+
+def _read_schema(spec: FeedSpec) -> T.StructType:
+    """The declared schema as handed to ``from_json``: timestamp fields are read as
+    VARIANT, which keeps the JSON type, so that text and epoch numbers can be told
+    apart and checked exactly; every other field keeps its declared type."""
+    fields = [
+        T.StructField(f.name, T.VariantType(), True) if isinstance(f.dataType, T.TimestampType) else f
+        for f in spec.schema.fields
+    ]
+    return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+
+
+def _timestamp_of(kind: Column, text: Column) -> Column:
+    """Timestamp of a JSON value given its VARIANT type name and text: ISO-8601 text
+    or integer epoch seconds, else NULL (calendar-invalid text included)."""
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    utc_text = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    seconds = text.try_cast("bigint")
+    return (
+        F.when(kind.isin(*_INTEGER_TYPES) & (F.abs(seconds) <= _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+        .when((kind == "STRING") & text.rlike(TIMESTAMP_TEXT), utc_text.try_cast("timestamp"))
+    )
+
+
 def _parse(records: DataFrame, spec: FeedSpec) -> DataFrame:
     """Decode and parse each record exactly once.
 
-    The parsed struct is produced by a one-element ``explode``: the
-    optimizer may not move filters on its fields below that generator, so
-    ``from_json`` runs once per record instead of once per filter that
-    references a field (predicate pushdown would otherwise copy the call
-    into every condition above it).
+    Output: the record metadata, ``raw_payload``, and ``_parsed``: a struct with
+    every declared field typed, ``_corrupt_record``, and ``_unreadable``, true
+    when some declared field is present but cannot be read.
+
+    The parsed struct is produced by a one-element ``explode``: the optimizer
+    may not move filters on its fields below that generator, so ``from_json``
+    runs once per record instead of once per filter that references a field
+    (predicate pushdown would otherwise copy the call into every condition).
+    The typed struct built from it sits behind a second one for the same
+    reason; the VARIANT type name and text of each timestamp field are
+    projected in between, where common subexpressions are shared.
     """
-    schema = T.StructType(list(spec.schema.fields) + [T.StructField(_CORRUPT, T.StringType(), True)])
     text = records.select(
         "topic", "partition", "offset", "arrival_ts", decode_utf8("value").alias("raw_payload")
     )
-    parsed = F.from_json("raw_payload", schema, JSON_READ_OPTIONS)
-    return text.select("*", F.explode(F.array(parsed)).alias(_PARSED))
+    raw = F.from_json("raw_payload", _read_schema(spec), JSON_READ_OPTIONS)
+    exploded = text.select("*", F.explode(F.array(raw)).alias("_raw"))
+    times = [f.name for f in spec.schema.fields if isinstance(f.dataType, T.TimestampType)]
+    described = exploded.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"_raw.{name}")).alias(f"_kind_{name}") for name in times],
+        *[F.variant_get(F.col(f"_raw.{name}"), "$", "string").alias(f"_text_{name}") for name in times],
+    )
+    typed, bad_times = [], []
+    for f in spec.schema.fields:
+        if f.name in times:
+            kind, value = F.col(f"_kind_{f.name}"), F.col(f"_text_{f.name}")
+            ts = _timestamp_of(kind, value)
+            bad_times.append(kind.isNotNull() & (kind != "VOID") & ts.isNull())
+            typed.append(ts.alias(f.name))
+        else:
+            typed.append(F.col(f"_raw.{f.name}").alias(f.name))
+    corrupt = F.col(f"_raw.{_CORRUPT}")
+    unreadable = corrupt.isNotNull()
+    for bad in bad_times:
+        unreadable = unreadable | F.coalesce(bad, F.lit(False))
+    parsed = F.struct(*typed, corrupt.alias(_CORRUPT), unreadable.alias("_unreadable"))
+    return described.select(
+        "topic", "partition", "offset", "arrival_ts", "raw_payload", F.explode(F.array(parsed)).alias(_PARSED)
+    )
 
 
 def _field(name: str) -> Column:
@@ -92,12 +152,12 @@ def parse_records(records: DataFrame, spec: FeedSpec, strict: bool = False) -> D
     """
     parsed = _parse(records, spec)
     required_ok = _all([_field(name).isNotNull() for name in spec.required])
-    corrupt = _field(_CORRUPT).isNotNull()
-    accepted = (required_ok & ~corrupt) if strict else required_ok
+    unreadable = _field("_unreadable")
+    accepted = (required_ok & ~unreadable) if strict else required_ok
     reason = (
         F.when(is_blank("raw_payload"), F.lit(EMPTY))
         .when(accepted, F.lit(None).cast("string"))
-        .when(corrupt, F.lit(MALFORMED))
+        .when(unreadable, F.lit(MALFORMED))
         .otherwise(F.lit(MISSING_REQUIRED))
     )
     classified = parsed.withColumn("reason", reason)

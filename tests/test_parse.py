@@ -40,6 +40,20 @@ SALES_PAYLOADS = [
     b'  {"timestamp":"2025-03-01T00:00:00Z","transaction_id":"t20","user_id":"u","product_id":"p"}',
 ]
 
+# Time texts outside ISO-8601 as accepted: each is unreadable, so its record is malformed.
+ODD_TIMES = ["2025-03-01", "2025-03-01T10", "2025-03-01T10:00", "2025-03-01T00:00:00.1234567Z",
+             " 2025-03-01T00:00:00Z", "2025-03-01T00:00:00z", "2025-03-01T00:00:00+0200", "2025-03-0100:00:00",
+             "2025-03-01 T00:00:00", "2025-02-30T00:00:00Z", "2025-03-01T24:00:00Z", "1740787200"]
+ODD_TIME_PAYLOADS = [
+    ('{"timestamp":"%s","transaction_id":"t","user_id":"u","product_id":"p"}' % t).encode() for t in ODD_TIMES
+] + [
+    b'{"timestamp":1.5,"transaction_id":"t","user_id":"u","product_id":"p"}',
+    b'{"timestamp":true,"transaction_id":"t","user_id":"u","product_id":"p"}',
+    b'{"timestamp":{"s":1},"transaction_id":"t","user_id":"u","product_id":"p"}',
+    b'{"timestamp":"2025-03-01T00:00:00.5-01:30","transaction_id":"t","user_id":"u","product_id":"p"}',
+    b'{"timestamp":0,"transaction_id":"t","user_id":"u","product_id":"p"}',
+]
+
 
 def _records(spark, payloads, topic="sales_transactions"):
     rows = [(None, p, topic, 0, i, ARRIVAL, 1) for i, p in enumerate(payloads)]
@@ -111,3 +125,13 @@ def test_web_wrong_types(spark):
     assert rows[0]["reason"] is None and rows[0]["status"] is None and rows[0]["method"] == "1"
     assert rows[1]["reason"] == "missing_required"
     assert rows[2]["reason"] == "malformed"
+
+
+def test_time_texts_follow_the_rule(spark):
+    rows = parse_records(_records(spark, ODD_TIME_PAYLOADS), SALES).orderBy("offset").collect()
+    for row, payload in zip(rows, ODD_TIME_PAYLOADS):
+        reason, vals = classify(payload, "sales")
+        assert row["reason"] == reason, payload
+        if reason is None:
+            assert row["timestamp"].replace(tzinfo=UTC) == vals["timestamp"]
+    assert [r["reason"] for r in rows[: len(ODD_TIMES)]] == ["malformed"] * len(ODD_TIMES)
