@@ -33,3 +33,18 @@ def test_cleaning_twice_changes_nothing(spark, sf001):
         once = clean_rows(route_valid(parse_records(read_topic_table(spark, topic_path(sf001, spec)), spec), spec), spec, CLOCK)
         twice = clean_rows(once.select(*spec.fields, "partition", "offset", "arrival_ts"), spec, CLOCK)
         assert _rows(once.select(*spec.clean_columns)) == _rows(twice.select(*spec.clean_columns))
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from feedline.plans import batch_queries as bq
+
+    queries = (bq.parse_sales_json, bq.envelope_sales, bq.reject_reason_counts, bq.approx_distinct_keys, bq.sales_row_json)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = [_rows(q(spark, sf001)) for q in queries]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = [_rows(q(spark, sf001)) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
