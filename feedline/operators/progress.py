@@ -97,10 +97,6 @@ def distinct_batches(progress: DataFrame) -> DataFrame:
     return progress.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-def _metric_rows(cols: list[Column]) -> Column:
-    return F.explode(F.array(*cols))
-
-
 def metric_rows(batches: DataFrame) -> DataFrame:
     """Three metric rows per batch; a missing or unreadable value gives 0.0."""
     values = {
@@ -117,7 +113,7 @@ def metric_rows(batches: DataFrame) -> DataFrame:
         for name, source, unit in METRICS
     ]
     return batches.select(
-        "app_name", "query_name", "run_id", "batch_id", _metric_rows(structs).alias("_m")
+        "app_name", "query_name", "run_id", "batch_id", F.explode(F.array(*structs)).alias("_m")
     ).select("app_name", "query_name", "run_id", "batch_id", "_m.metric_name", "_m.value", "_m.unit")
 
 

@@ -28,7 +28,12 @@ from pyspark.sql import types as T
 
 
 class EndpointClient(Protocol):
-    """What :func:`score_endpoint` needs from a client: one call per payload."""
+    """What :func:`score_endpoint` needs from a client: one call per payload.
+
+    A client may also offer ``invoke_batch(bodies, content_type)`` returning
+    one reply text (or an exception instance) per body; it is then used for
+    each Arrow batch instead of one call per row.
+    """
 
     def invoke(self, body: bytes, content_type: str) -> str: ...
 
@@ -59,21 +64,40 @@ def score_model(
 
 
 def _scorer(factory: ClientFactory, content_type: str):
+    def error_text(exc: BaseException) -> str:
+        return f"{type(exc).__name__}: {exc}"
+
+    def one_by_one(client, bodies: list[bytes]) -> list:
+        replies = []
+        for body in bodies:
+            try:
+                replies.append(client.invoke(body, content_type))
+            except Exception as exc:  # a failed call gives NULL and its error text
+                replies.append(exc)
+        return replies
+
+    def batched(client, bodies: list[bytes]) -> list:
+        try:
+            replies = list(client.invoke_batch(bodies, content_type))
+        except Exception as exc:  # the whole batch failed: every row carries the error
+            return [exc] * len(bodies)
+        if len(replies) != len(bodies):
+            return [RuntimeError(f"{len(replies)} replies for {len(bodies)} payloads")] * len(bodies)
+        return replies
+
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         client = factory()
+        call = batched if hasattr(client, "invoke_batch") else one_by_one
         for payloads in batches:
-            raw, err = [], []
-            for payload in payloads:
-                if payload is None:
-                    raw.append(None)
-                    err.append(None)
-                    continue
-                try:
-                    raw.append(client.invoke(payload.encode("utf-8"), content_type))
-                    err.append(None)
-                except Exception as exc:  # any failure of the remote call becomes NULL
-                    raw.append(None)
-                    err.append(f"{type(exc).__name__}: {exc}")
+            present = [i for i, p in enumerate(payloads) if p is not None]
+            replies = call(client, [payloads.iloc[i].encode("utf-8") for i in present]) if present else []
+            raw: list = [None] * len(payloads)
+            err: list = [None] * len(payloads)
+            for i, reply in zip(present, replies):
+                if isinstance(reply, BaseException):
+                    err[i] = error_text(reply)
+                else:
+                    raw[i] = reply
             yield pd.DataFrame({"prediction_raw": raw, "prediction_error": err})
 
     return F.pandas_udf(score, _REPLY)

@@ -277,9 +277,3 @@ def watermark_late_rows(spark: SparkSession, base: str, delay_minutes: int = 10)
     )
     flagged = late_flags(rows, "event_ts", delay_minutes, group="feed")
     return flagged.select("feed", "partition", "offset", "event_ts", "cutoff", "late")
-
-
-def unified_envelopes(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> DataFrame:
-    """Alias of :func:`union_all_feeds` for the whole batch ingest's envelope rows."""
-    return feeds.unified(spark, base, clock)
-

@@ -56,12 +56,9 @@ def rejects(spark: SparkSession, base: str, spec: FeedSpec) -> DataFrame:
     return route_invalid(parsed(spark, base, spec), spec)
 
 
-def clean_feed_from_accepted(rows: DataFrame, spec: FeedSpec, clock: Clock = None, keep_arrival: bool = False) -> DataFrame:
+def clean_feed_from_accepted(rows: DataFrame, spec: FeedSpec, clock: Clock = None) -> DataFrame:
     """Clean accepted rows, then keep the latest arrival per feed key."""
-    cleaned = keep_latest(clean_rows(rows, spec, clock), spec.key)
-    if keep_arrival:
-        return cleaned.select(*spec.clean_columns, "partition", "offset", "arrival_ts")
-    return cleaned.select(*spec.clean_columns)
+    return keep_latest(clean_rows(rows, spec, clock), spec.key).select(*spec.clean_columns)
 
 
 def clean_feed(spark: SparkSession, base: str, spec: FeedSpec, clock: Clock = None) -> DataFrame:

@@ -145,6 +145,7 @@ def start_unified_ingest(
     partition_by: tuple[str, ...] = ("source",),
     query_name: str = MAIN_QUERY,
     specs: Mapping[str, FeedSpec] = FEEDS,
+    copy_horizon: str = COPY_HORIZON,
 ) -> IngestHandles:
     """Start the whole continuous ingest; returns the main and dead-letter query handles.
 
@@ -161,7 +162,9 @@ def start_unified_ingest(
         query_name,
     )
     dlq = {
-        label: write_dlq_stream(reject_stream(records, specs[label]), dlq_root, checkpoint_root, label, dlq_trigger)
+        label: write_dlq_stream(
+            reject_stream(records, specs[label], copy_horizon), dlq_root, checkpoint_root, label, dlq_trigger
+        )
         for label, records in dlq_sources.items()
     }
     return IngestHandles(main, dlq)

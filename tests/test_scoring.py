@@ -45,3 +45,27 @@ def test_model_needs_prediction_column(spark, scratch):
         score_model(df, bad)
     assert score_optional(df).columns == ["payload_json"]
     assert "prediction" in score_optional(df, f"{scratch}/good", make_echo_client()).columns
+
+
+def make_batch_client():
+    """Made-up batch client for the test: one reply per payload, an error object for 'bad'."""
+
+    class BatchClient:
+        calls = 0
+
+        def invoke(self, body, content_type):
+            raise AssertionError("the batch method should be used")
+
+        def invoke_batch(self, bodies, content_type):
+            return [RuntimeError("refused") if json.loads(b).get("bad") else json.dumps({"n": len(json.loads(b))})
+                    for b in bodies]
+
+    return BatchClient
+
+
+def test_endpoint_batches(spark):
+    df = spark.createDataFrame([('{"a":1,"b":2}',), ('{"bad":true}',), (None,)], "payload_json string")
+    rows = {r["payload_json"]: r for r in score_endpoint(df, make_batch_client()).collect()}
+    assert json.loads(rows['{"a":1,"b":2}']["prediction_raw"]) == {"n": 2}
+    assert rows['{"bad":true}']["prediction_raw"] is None and "refused" in rows['{"bad":true}']["prediction_error"]
+    assert rows[None]["prediction_raw"] is None and rows[None]["prediction_error"] is None
