@@ -23,7 +23,8 @@ times = st.one_of(
         st.sampled_from(["", ".5", ".123", ".123456", ".1234567"]),
         st.sampled_from(["", "Z", "+02:00", "-05:30", "+0200", "z"]),
     ),
-    st.integers(-(2**40), 2**40),
+    # Epoch seconds within what Python datetimes can hold once collected.
+    st.integers(-(2**35), 2**35),
     st.sampled_from(["not-a-time", "", "2025-03-01", 1.5, True]),
 )
 scalars = st.one_of(st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.text(max_size=8),
