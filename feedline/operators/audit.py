@@ -120,3 +120,30 @@ def event_lag_profile(accepted_rows: DataFrame, spec: FeedSpec, delay_minutes: i
         "max_lag_s",
         "beyond_delay",
     )
+
+
+def reject_share_daily(parsed_distinct: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Per UTC arrival day (whatever the session zone): records, rejects by reason
+    and the rejected share.
+
+    One pass over the parsed records (one row per record), aggregated with
+    map-side partial counts.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("arrival_ts") / F.lit(86_400_000_000)).cast("int"))
+    reason = F.col("reason")
+    agg = parsed_distinct.groupBy(day.alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(reason == EMPTY).alias("empty"),
+        F.count_if(reason == MALFORMED).alias("malformed"),
+        F.count_if(reason == MISSING_REQUIRED).alias("missing_required"),
+    )
+    rejected = F.col("empty") + F.col("malformed") + F.col("missing_required")
+    return agg.select(
+        F.lit(spec.label).alias("feed"),
+        "arrival_day",
+        "records",
+        "empty",
+        "malformed",
+        "missing_required",
+        (rejected / F.col("records")).alias("reject_share"),
+    )

@@ -239,6 +239,11 @@ def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return audit.duplicate_groups(feeds.accepted(spark, base, SALES), SALES)
 
 
+def reject_share_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed and UTC arrival day: records, rejects by reason and the rejected share."""
+    return union_feeds(*[audit.reject_share_daily(feeds.parsed(spark, base, spec), spec) for spec in FEEDS.values()])
+
+
 def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
     """Dead-letter counts per feed, reason and UTC arrival hour."""
     return audit.reject_reason_counts(feeds.all_rejects(spark, base))

@@ -269,3 +269,17 @@ def test_envelopes_and_row_json(spark, base):
         u = unpacked[tid]
         assert (u["price"], u["quantity"], u["amount"], u["currency"]) == (w["price"], w["quantity"], w["amount"], w["currency"])
         assert abs((_utc(u["timestamp"]) - w["timestamp"]).total_seconds()) < 0.001
+
+
+def test_reject_share_daily(spark, base, model):
+    want = defaultdict(Counter)
+    for feed, rows in model.items():
+        for r in rows:
+            want[(feed, _utc(r["arrival_ts"]).date())][r["reason"]] += 1
+    got = {(r["feed"], r["arrival_day"]): r for r in bq.reject_share_daily(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for k, c in want.items():
+        r = got[k]
+        assert (r["records"], r["empty"], r["malformed"], r["missing_required"]) == (
+            sum(c.values()), c["empty"], c["malformed"], c["missing_required"])
+        assert abs(r["reject_share"] - (sum(c.values()) - c[None]) / sum(c.values())) < 1e-12
