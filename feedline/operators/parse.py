@@ -64,7 +64,6 @@ def _all(cols: list[Column]) -> Column:
 # ISO-8601 text a timestamp field accepts: date, 'T' or a space, time with up to
 # six fraction digits, then 'Z', an offset or nothing (read as UTC).
 TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 # Epoch seconds whose microseconds still fit a 64-bit timestamp.
 _MAX_EPOCH_SECONDS = 9_223_372_036_854
