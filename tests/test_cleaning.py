@@ -1,4 +1,4 @@
-"""Cleaning steps on rows the tests build, including the original service's three cases."""
+"""Cleaning steps on rows the tests build: one duplicated row per feed, then edge cases."""
 
 import json
 from datetime import datetime, timezone
