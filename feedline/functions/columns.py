@@ -49,13 +49,15 @@ def lower_case(c: str | Column) -> Column:
     return F.lower(_col(c))
 
 
-def row_to_json(*cols: str | Column) -> Column:
+# Default to_json options of payloads.
+JSON_WRITE_OPTIONS = {"timestampFormat": JSON_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"}
+
+
+def row_to_json(*cols: str | Column, options: dict[str, str] | None = None) -> Column:
     """One JSON object per row: members in column order, NULL members omitted,
-    times as UTC ISO-8601 text cut to milliseconds."""
-    return F.to_json(
-        F.struct(*[_col(c) for c in cols]),
-        {"timestampFormat": JSON_TIME_FORMAT, "timeZone": "UTC", "ignoreNullFields": "true"},
-    )
+    times as UTC ISO-8601 text cut to milliseconds.  ``options`` override the
+    ``to_json`` defaults (for instance another ``timestampFormat``)."""
+    return F.to_json(F.struct(*[_col(c) for c in cols]), {**JSON_WRITE_OPTIONS, **(options or {})})
 
 
 def floor_hour(c: str | Column) -> Column:

@@ -92,3 +92,16 @@ def test_unpack_reads_back_sales(spark):
     clean = clean_rows(_frame(spark, SALES, [row], arrival=False), SALES, CLOCK).select(*SALES.clean_columns)
     back = unpack(envelope(clean, SALES), SALES).collect()[0]
     assert (back["transaction_id"], back["price"], back["quantity"], back["amount"], back["currency"]) == ("t1", 2.5, 1, 2.5, None)
+
+
+def test_envelope_json_options_and_custom_key(spark):
+    import dataclasses
+
+    row = (datetime(2024, 1, 1, 0, 0, 0, 123456, tzinfo=timezone.utc), "1.1.1.1", None, "/", 200, None, None)
+    clean = clean_rows(_frame(spark, WEB, [row], arrival=False), WEB, CLOCK).select(*WEB.clean_columns)
+    env = envelope(clean, WEB, json_options={"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}).collect()[0]
+    assert json.loads(env["payload_json"])["timestamp"] == "2024-01-01T00:00:00.123456Z"
+    by_ip = dataclasses.replace(WEB, key=("session_id", "timestamp", "ip"))
+    rows = [(T0, "1.1.1.1", None, "/", 200, None, None), (T0, "2.2.2.2", None, "/", 200, None, None)]
+    assert clean_feed_from_accepted(_frame(spark, WEB, rows), by_ip, CLOCK).count() == 2
+    assert clean_feed_from_accepted(_frame(spark, WEB, rows), WEB, CLOCK).count() == 1
