@@ -1,7 +1,7 @@
 """Spam classifier for social posts, trained on rater verdicts with Spark ML.
 
 Features come from the post only: the words of its text (lower-cased,
-split on white space) plus a marker token for blank text.  Word presence is
+split on any Unicode white space) plus a marker token for text without words.  Word presence is
 hashed (``HashingTF``, binary) and fed to an elastic-net logistic regression
 whose L1 part keeps the few words that carry the signal; author, platform
 and language were tried as tokens and only added noise.  Every feature
@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 # dense gradient per iteration halves training time with the same held-out quality.
 NUM_FEATURES = 1 << 16
 
+# Words split on any Unicode white space ((?U) makes \\s match no-break spaces
+# too); a post without words gets the single marker token __blank__.
 TOKENS_SQL = (
-    "SELECT *, concat("
-    "filter(split(lower(coalesce(text, '')), '\\\\s+'), t -> t != ''), "
-    "CASE WHEN trim(coalesce(text, '')) = '' THEN array('__blank__') ELSE array() END"
-    ") AS tokens FROM __THIS__"
+    "SELECT *, CASE WHEN size(words) = 0 THEN array('__blank__') ELSE words END AS tokens FROM ("
+    "SELECT *, filter(split(lower(coalesce(text, '')), '(?U)\\\\s+'), t -> t != '') AS words FROM __THIS__)"
 )
 
 
