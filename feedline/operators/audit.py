@@ -63,6 +63,60 @@ def duplicate_groups(accepted_distinct: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def offset_coverage(records: DataFrame) -> DataFrame:
+    """Offsets captured per topic partition, and the holes between them.
+
+    A hole is a run of offsets between the first and the last captured
+    offset that no record carries: records lost between the broker and the
+    capture.  A stream that reads with ``failOnDataLoss`` off skips such
+    offsets without failing, so this is where the loss shows.  Transaction
+    markers and log compaction also leave holes; a hole is a lead, not proof.
+
+    Per (topic, partition): ``records`` read, ``distinct_offsets``,
+    ``copies`` (records - distinct_offsets, re-captured copies),
+    ``first_offset``, ``last_offset``, ``missing_offsets`` (offsets in
+    [first, last] never captured) and ``gaps`` (runs of missing offsets).
+
+    One scan and two aggregations, no join: each record stands for its own
+    offset and marks ``offset + 1`` as having a predecessor.  Grouping on
+    (topic, partition, offset) then gives, per captured offset, its copies
+    and whether the offset before it was captured; an offset without one
+    starts a run.  That shuffle hashes on the offset too, so a partition
+    holding a third of a topic still spreads over all tasks, and the
+    per-partition totals are partial aggregations.
+    """
+    marks = F.explode(
+        F.array(
+            F.struct(F.col("offset").alias("offset"), F.lit(1).alias("own"), F.lit(0).alias("after_captured")),
+            F.struct((F.col("offset") + 1).alias("offset"), F.lit(0).alias("own"), F.lit(1).alias("after_captured")),
+        )
+    ).alias("_m")
+    per_offset = (
+        records.select("topic", "partition", marks)
+        .groupBy("topic", "partition", F.col("_m.offset").alias("offset"))
+        .agg(F.sum("_m.own").alias("_n"), F.max("_m.after_captured").alias("_after_captured"))
+        .where(F.col("_n") > 0)
+    )
+    totals = per_offset.groupBy("topic", "partition").agg(
+        F.sum("_n").alias("records"),
+        F.count(F.lit(1)).alias("distinct_offsets"),
+        F.min("offset").alias("first_offset"),
+        F.max("offset").alias("last_offset"),
+        F.count_if(F.col("_after_captured") == 0).alias("_runs"),
+    )
+    return totals.select(
+        "topic",
+        "partition",
+        "first_offset",
+        "last_offset",
+        "records",
+        "distinct_offsets",
+        (F.col("records") - F.col("distinct_offsets")).alias("copies"),
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("distinct_offsets")).alias("missing_offsets"),
+        (F.col("_runs") - 1).alias("gaps"),
+    )
+
+
 def reject_reason_counts(rejects: DataFrame) -> DataFrame:
     """Dead-letter rows per feed, reason and UTC hour of arrival."""
     return (

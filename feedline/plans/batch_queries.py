@@ -239,6 +239,14 @@ def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return audit.duplicate_groups(feeds.accepted(spark, base, SALES), SALES)
 
 
+def offset_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic partition of the three topic tables: offsets captured, copies,
+    missing offsets and gaps (records lost between broker and capture)."""
+    return union_feeds(
+        *[audit.offset_coverage(feeds.records(spark, base, spec, distinct=False)) for spec in FEEDS.values()]
+    )
+
+
 def reject_share_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per feed and UTC arrival day: records, rejects by reason and the rejected share."""
     return union_feeds(*[audit.reject_share_daily(feeds.parsed(spark, base, spec), spec) for spec in FEEDS.values()])
