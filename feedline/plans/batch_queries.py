@@ -239,6 +239,27 @@ def duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     return audit.duplicate_groups(feeds.accepted(spark, base, SALES), SALES)
 
 
+# Reference SQL of offset_coverage over the three topic tables, by gaps and islands:
+# consecutive captured offsets share ``offset - row_number()``, so each island is one run.
+OFFSET_COVERAGE_SQL = """
+WITH r AS (
+    SELECT topic, "partition", "offset" FROM web_logs
+    UNION ALL SELECT topic, "partition", "offset" FROM sales_transactions
+    UNION ALL SELECT topic, "partition", "offset" FROM social_feeds
+), o AS (
+    SELECT topic, "partition", "offset", count(*) AS n FROM r GROUP BY topic, "partition", "offset"
+), i AS (
+    SELECT *, "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS island FROM o
+)
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       CAST(sum(n) AS BIGINT) AS records, count(*) AS distinct_offsets, CAST(sum(n) - count(*) AS BIGINT) AS copies,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(DISTINCT island) - 1 AS gaps
+FROM i
+GROUP BY topic, "partition"
+"""
+
+
 def offset_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per topic partition of the three topic tables: offsets captured, copies,
     missing offsets and gaps (records lost between broker and capture)."""

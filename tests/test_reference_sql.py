@@ -3,8 +3,11 @@
 import duckdb
 import pytest
 
+from feedline.plans import batch_queries as bq
 from feedline.plans import progress_queries as pq
 
+TABLES = ("query_progress", "web_logs", "sales_transactions", "social_feeds")
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def base(request, data_dir):
@@ -14,7 +17,8 @@ def base(request, data_dir):
 def _duck(base, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW query_progress AS SELECT * FROM read_parquet('{base}/query_progress.parquet')")
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{base}/{table}.parquet')")
     return con.execute(sql).fetchall()
 
 
@@ -26,6 +30,7 @@ def _rows(df):
     (pq.progress_metrics, pq.PROGRESS_METRICS_SQL),
     (pq.progress_batch_gaps, pq.PROGRESS_BATCH_GAPS_SQL),
     (pq.late_rows_dropped_count, pq.LATE_ROWS_DROPPED_SQL),
+    (bq.offset_coverage, bq.OFFSET_COVERAGE_SQL),
 ])
 def test_matches_reference_sql(spark, base, query, sql):
     assert _rows(query(spark, base)) == sorted(tuple(r) for r in _duck(base, sql))
