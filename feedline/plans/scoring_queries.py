@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedline.operators import spam
 from feedline.operators.scoring import score_optional as choose_scoring
@@ -24,47 +28,64 @@ def verdicts_path(base: str) -> str:
     return f"{base.rstrip('/')}/post_labels.parquet"
 
 
-def spam_model_path(spark: SparkSession, base: str) -> str:
-    """Where the spam model trained on the tables in ``base`` is kept (shared checkpoint folder)."""
+def spam_model_root(spark: SparkSession, base: str) -> str:
+    """Where the spam models trained on the tables in ``base`` are kept (shared checkpoint folder).
+
+    Each training run saves a new version under it and records the version in
+    ``_versions``; nothing there is overwritten, so a run that reads the
+    latest version while another trains still loads a complete model.
+    """
     digest = hashlib.sha256(base.rstrip("/").encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/spam-model-{digest}"
 
 
-def _load(path: str) -> PipelineModel | None:
+def _versions_path(root: str) -> str:
+    return f"{root}/_versions"
+
+
+def latest_spam_model(spark: SparkSession, base: str) -> PipelineModel | None:
+    """The newest model version saved for ``base``, or None when none was trained yet."""
     try:
-        return PipelineModel.load(path)
-    except Exception:  # no model saved there yet
+        versions = spark.read.parquet(_versions_path(spam_model_root(spark, base)))
+    except AnalysisException:  # nothing trained for these tables yet
         return None
+    newest = versions.orderBy(F.col("saved_at").desc(), F.col("path").desc()).first()
+    return PipelineModel.load(newest["path"]) if newest else None
 
 
 def train_and_save(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> PipelineModel:
-    """Train the spam model on the cleaned posts and verdicts in ``base`` and save it
-    (once: a model already saved for ``base`` is reused)."""
-    path = spam_model_path(spark, base)
-    model = _load(path)
-    if model is None:
-        model = spam.train(clean_feed(spark, base, SOCIAL, clock), spark.read.parquet(verdicts_path(base)))
-        model.write().save(path)
-        model = PipelineModel.load(path)
-    return model
+    """Train the spam model on the cleaned posts and verdicts in ``base``, save it as a
+    new version and record that version as the latest."""
+    model = spam.train(clean_feed(spark, base, SOCIAL, clock), spark.read.parquet(verdicts_path(base)))
+    root = spam_model_root(spark, base)
+    saved_at = datetime.now(timezone.utc)
+    path = f"{root}/v-{saved_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+    model.write().save(path)
+    record = spark.createDataFrame([(path, saved_at)], "path string, saved_at timestamp")
+    record.coalesce(1).write.mode("append").parquet(_versions_path(root))
+    return PipelineModel.load(path)
+
+
+def _saved_or_trained(spark: SparkSession, base: str, clock: Clock) -> PipelineModel:
+    return latest_spam_model(spark, base) or train_and_save(spark, base, clock)
 
 
 def train_post_classifier(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> DataFrame:
-    """Train (and save) the spam model, then score every cleaned post."""
+    """Train the spam model and save it as the latest version, then score every cleaned post."""
     model = train_and_save(spark, base, clock)
     return spam.score(clean_feed(spark, base, SOCIAL, clock), model)
 
 
 def score_posts_learned(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> DataFrame:
     """Score every cleaned post in batch with the saved spam model."""
-    model = _load(spam_model_path(spark, base)) or train_and_save(spark, base, clock)
+    model = _saved_or_trained(spark, base, clock)
     return spam.score(clean_feed(spark, base, SOCIAL, clock), model)
 
 
 def score_batch_stream_agree(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> DataFrame:
     """Score the social stream (cleaned, deduplicated) with the saved spam model,
     loaded once for the run; returns the written scores."""
-    model = _load(spam_model_path(spark, base)) or train_and_save(spark, base, clock)
+    model = _saved_or_trained(spark, base, clock)
     work = new_work_dir(spark, "spam-stream")
     posts = clean_stream(read_topic_files_stream(spark, topic_path(base, SOCIAL)), SOCIAL, clock)
     q = write_parquet_stream(spam.score(posts, model), f"{work}/out", f"{work}/checkpoint", None, AVAILABLE_NOW)
