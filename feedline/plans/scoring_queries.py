@@ -6,18 +6,17 @@ import hashlib
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.operators import spam
 from feedline.operators.scoring import score_optional as choose_scoring
-from feedline.plans.feeds import REPLAY_CLOCK, Clock, clean_feed, unified
+from feedline.plans.feeds import REPLAY_CLOCK, Clock, clean_feed, topic_path, unified
 from feedline.session import checkpoint_root, new_work_dir
 from feedline.sinks.parquet import AVAILABLE_NOW, write_parquet_stream
 from feedline.sources import read_topic_files_stream
-from feedline.plans.feeds import topic_path
 from feedline.spec import SOCIAL
 from feedline.streaming.ingest import clean_stream
 
