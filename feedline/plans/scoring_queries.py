@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from feedline.operators import spam
 from feedline.operators.scoring import score_optional as choose_scoring
-from feedline.plans.feeds import REPLAY_CLOCK, Clock, clean_feed, topic_path, unified
+from feedline.plans import feeds
+from feedline.plans.feeds import REPLAY_CLOCK, Clock, clean_feed, clean_feed_from_accepted, topic_path, unified
 from feedline.session import checkpoint_root, new_work_dir
 from feedline.sinks.parquet import AVAILABLE_NOW, write_parquet_stream
 from feedline.sources import read_topic_files_stream
@@ -52,10 +53,24 @@ def latest_spam_model(spark: SparkSession, base: str) -> PipelineModel | None:
     return PipelineModel.load(newest["path"]) if newest else None
 
 
+def training_posts(spark: SparkSession, base: str, verdicts: DataFrame, clock: Clock = REPLAY_CLOCK) -> DataFrame:
+    """Cleaned social posts that carry a verdict and are not held out.
+
+    Cleaning keeps one row per post_id, so keeping only the labeled, trainable
+    post ids before cleaning gives the same rows as filtering the cleaned feed.
+    The semi-join lets adaptive execution broadcast the ids when they turn out
+    small, and then only labeled posts reach the dedup shuffle.
+    """
+    ids = verdicts.select("post_id").where(~spam.is_held_out())
+    labeled = feeds.accepted(spark, base, SOCIAL, distinct=False).join(ids, "post_id", "left_semi")
+    return clean_feed_from_accepted(labeled, SOCIAL, clock)
+
+
 def train_and_save(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> PipelineModel:
     """Train the spam model on the cleaned posts and verdicts in ``base``, save it as a
     new version and record that version as the latest."""
-    model = spam.train(clean_feed(spark, base, SOCIAL, clock), spark.read.parquet(verdicts_path(base)))
+    verdicts = spark.read.parquet(verdicts_path(base))
+    model = spam.train(training_posts(spark, base, verdicts, clock), verdicts)
     root = spam_model_root(spark, base)
     saved_at = datetime.now(timezone.utc)
     path = f"{root}/v-{saved_at.strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
