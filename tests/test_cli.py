@@ -14,3 +14,9 @@ def test_batch_ingest_and_report(spark, sf001, scratch):
     assert "feed_reconciliation" in REPORTS and "clean_sales" in REPORTS
     assert main(["report", "feed_reconciliation", "--topics", sf001, "--out", f"{scratch}/report"]) == 0
     assert spark.read.parquet(f"{scratch}/report").count() == 3
+
+
+def test_offset_report(spark, sf001, scratch):
+    assert main(["report", "offset_coverage", "--topics", sf001, "--out", f"{scratch}/offsets"]) == 0
+    written = spark.read.parquet(f"{scratch}/offsets")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, bq.offset_coverage(spark, sf001).collect()))
