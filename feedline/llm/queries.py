@@ -7,11 +7,14 @@ returns one row per document or page.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import mixing, simhash
+from feedline.llm import exact, grades, langid, mixing, simhash, tokens, urls, warc, winnow
 from feedline.llm.tables import stored
+from feedline.session import new_work_dir
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -43,3 +46,87 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_groups(table(spark, base, "documents"), shingle=4, max_bits=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Group of identical texts of every document, and the row of it that stays."""
+    groups = exact.exact_groups(table(spark, base, "documents"))
+    return groups.select(
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    )
+
+
+def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document that lie in a ten-word window of a benchmark item."""
+    found = winnow.contamination(table(spark, base, "documents"), table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Every page written to web archives with one gzip member per record and read back."""
+    folder = new_work_dir(spark, "warc")
+    pages = table(spark, base, "pages")
+    warc.write_monolithic(warc.records(pages, "page_id", "url", "html", "2025-01-01T00:00:00Z", 0), f"{folder}/streams")
+    warc.normalise(spark, f"{folder}/streams", f"{folder}/archives", f"{folder}/index")
+    return warc.read_archives(spark, f"{folder}/archives")
+
+
+def token_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Every document encoded into wavelet-matrix shards and read back from them."""
+    path = new_work_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens.write_shards(table(spark, base, "documents"), path, tokenizer, end_id=2)
+    return tokens.read_documents(spark.read.parquet(path))
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A third of all documents, by checksum of their id; rows without an id are not held out."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents that are not held out."""
+    docs = table(spark, base, "documents").select("doc_id", "text", "lang")
+    return langid.languages(docs, ~held_out()).select(
+        "doc_id", held_out().alias("held_out"), F.col("_lang.lang").alias("lang_pred"), "_lang.score"
+    )
+
+
+#: Hosts and paths with a known verdict.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    pages = table(spark, base, "pages").select("page_id", "url")
+    rules = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in URL_RULES])))
+    return urls.judged(pages, rules).select("page_id", "_url.*")
+
+
+def document_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; ``kept`` are those more likely good than not."""
+    ratings = table(spark, base, "labels").select(
+        "doc_id", F.when(F.col("toxic") == 1, 0).when(F.col("toxic") == 0, F.col("quality").cast("int") + 1).alias("grade")
+    )
+    found = grades.graded(table(spark, base, "documents").select("doc_id", "text"), ratings)
+    good = F.col("_grade.above")[1]
+    return found.select(
+        "doc_id",
+        F.col("_grade.expected").alias("expected_grade"),
+        F.col("_grade.above")[0].alias("p_not_toxic"),
+        good.alias("p_good"),
+        (good >= 0.5).alias("kept"),
+    )

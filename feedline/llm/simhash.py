@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedline.llm.batches import blocks, utf8
 from feedline.llm.graph import components
 from feedline.llm.tables import stored
 
@@ -34,9 +35,9 @@ MEETING = 8192
 SMALL = 64
 
 
-def fingerprint(text: str | None, shingle: int) -> int:
+def fingerprint(text: bytes, shingle: int) -> int:
     """SimHash of the lower-cased text's word shingles; 0 without words."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    words = text.lower().split()
     if not words:
         return 0
     joined = b" ".join(words)
@@ -56,8 +57,8 @@ def with_fingerprints(docs: DataFrame, doc_id: str, text: str, shingle: int) ->
     """``doc_id`` and ``fingerprint`` (64 bits in a signed long) of every row."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prints = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], dtype=np.uint64)
+        for batch in blocks(batches, 1):
+            prints = np.array([fingerprint(utf8(t), shingle) for t in batch.column(1)], dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
 
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
