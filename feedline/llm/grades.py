@@ -12,9 +12,9 @@ hashed into a fixed number of features.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedline.llm.tables import stored
@@ -24,11 +24,14 @@ FEATURES = 1 << 18
 PIECES = r"\p{L}+|([^\s\p{L}\p{N}])\1*"
 
 
-def features(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with ``_words``, the hashed words and symbol runs its text contains."""
-    pieces = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(PIECES), F.lit(0))
-    split = docs.withColumn("_pieces", pieces)
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="_pieces", outputCol="_words").transform(split).drop("_pieces")
+def with_pieces(docs: DataFrame, text: str) -> DataFrame:
+    """``docs`` with ``_pieces``, the words and symbol runs of its text."""
+    return docs.withColumn("_pieces", F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(PIECES), F.lit(0)))
+
+
+def marker(threshold: int) -> str:
+    """A piece no text has: it gives thresholds above the first a weight of their own."""
+    return f"above {threshold}"
 
 
 def graded(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 20_000) -> DataFrame:
@@ -42,31 +45,24 @@ def graded(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: st
     """
     rated = ratings.where(F.col("grade").isNotNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_rated"), "grade")
     count, top = rated.agg(F.count("*"), F.max("grade")).first()
-    share = min(1.0, sample / max(count, 1))
+    if not top:
+        raise ValueError("ratings need at least two grades")
+    share = min(1.0, sample / count)
     rated = rated.where(F.pmod(F.xxhash64("_rated"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    examples = stored(
-        features(docs.select(doc_id, text).join(rated, F.col(doc_id) == F.col("_rated")), text).select("_words", "grade"), "grade-examples"
+    hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_pieces", outputCol="_features")
+    markers = F.array(F.array().cast("array<string>"), *[F.array(F.lit(marker(k))) for k in range(1, top)])
+    examples = (
+        with_pieces(docs.select(doc_id, text).join(rated, F.col(doc_id) == F.col("_rated")), text)
+        .select("_pieces", "grade", F.posexplode(markers).alias("threshold", "_marker"))
+        .select(F.concat("_pieces", "_marker").alias("_pieces"), (F.col("grade") > F.col("threshold")).cast("double").alias("label"))
     )
-    above = [F.col("threshold") == k for k in range(1, top)]
-    inputs = ["_words", *(f"_above_{k}" for k in range(1, top))]
-
-    def with_thresholds(rows: DataFrame, *values: Column) -> DataFrame:
-        marked = rows.withColumns({f"_above_{k}": v.cast("double") for k, v in enumerate(values, 1)})
-        return VectorAssembler(inputCols=inputs, outputCol="_features").transform(marked)
-
-    thresholds = F.explode(F.sequence(F.lit(0), F.lit(top - 1)))
-    expanded = with_thresholds(examples.withColumn("threshold", thresholds), *above)
-    labelled = expanded.withColumn("label", (F.col("grade") > F.col("threshold")).cast("double"))
     model = LogisticRegression(
-        featuresCol="_features", regParam=0.0005, elasticNetParam=0.5, maxIter=100, rawPredictionCol="_raw", probabilityCol="", predictionCol=""
-    ).fit(labelled.select("_features", "label"))
+        featuresCol="_features", regParam=0.0005, standardization=False, maxIter=100, rawPredictionCol="_raw", probabilityCol="", predictionCol=""
+    ).fit(stored(hashing.transform(examples).select("_features", "label"), "grade-examples"))
     steps = [0.0]
-    for weight in model.coefficients.toArray()[FEATURES:]:  # thresholds only ever rise
-        steps.append(min(steps[-1], float(weight)))
-    score = vector_to_array("_raw")[1]
-    chances = F.array(*[1 / (1 + F.exp(-(F.col("_score") + step))) for step in steps])
-    scored = model.transform(with_thresholds(features(docs, text), *[F.lit(0)] * (top - 1))).withColumn("_score", score)
-    expected = F.aggregate(chances, F.lit(0.0), lambda a, b: a + b)
-    return scored.withColumn("_grade", F.struct(expected.alias("expected"), chances.alias("above"))).drop(
-        "_score", "_raw", "_features", *inputs
-    )
+    for k in range(1, top):  # thresholds only ever rise
+        steps.append(min(steps[-1], float(model.coefficients[hashing.indexOf(marker(k))])))
+    chances = F.array(*[1 / (1 + F.exp(-(vector_to_array("_raw")[1] + step))) for step in steps])
+    expected = F.aggregate("above", F.lit(0.0), lambda total, chance: total + chance)
+    scored = model.transform(hashing.transform(with_pieces(docs, text)).drop("_pieces")).withColumn("above", chances)
+    return scored.withColumn("_grade", F.struct(expected.alias("expected"), "above")).drop("above", "_raw", "_features")

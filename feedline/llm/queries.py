@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import exact, grades, langid, mixing, simhash, tokens, urls, warc, winnow
+from feedline.llm import exact, grades, langid, mixing, simhash, suffixes, tokens, urls, warc, winnow
 from feedline.llm.tables import stored
 from feedline.session import new_work_dir
 
@@ -130,3 +130,8 @@ def document_grades(spark: SparkSession, base: str) -> DataFrame:
         good.alias("p_good"),
         (good >= 0.5).alias("kept"),
     )
+
+
+def repeated_text(spark: SparkSession, base: str) -> DataFrame:
+    """Bytes of every document that repeat 50-byte strings of earlier documents, and what is left without them."""
+    return suffixes.without_repeats(table(spark, base, "documents"), length=50)
