@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -35,8 +36,10 @@ from feedline.llm.tables import offsets_of, stored
 SHARD = 1 << 20
 #: Bits per counted block of a plane.
 COUNTED = 512
-#: Words whose ids a task remembers.
-REMEMBERED = 600_000
+#: Words whose ids a worker remembers.
+REMEMBERED = 1_500_000
+#: Most words are ASCII letters with some punctuation behind them.
+PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?$&*%#|]*)")
 
 SHARDS = "part int, shard int, n bigint, planes array<binary>, ones array<binary>, doc_ids array<bigint>, lengths array<bigint>"
 
@@ -51,6 +54,10 @@ class WordEncoder:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        # Whether such a word is simply lowered and split before its punctuation, so that the model can take both parts as they are.
+        made = self.tokenizer.normalizer.normalize_str("Word,;") if self.tokenizer.normalizer else ""
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(made) if made and self.tokenizer.pre_tokenizer else []
+        self.plain = [piece for piece, _ in cut] == ["word", ",;"]
         self.forget()
 
     def forget(self) -> None:
@@ -59,18 +66,30 @@ class WordEncoder:
         self.ids = np.zeros(0, np.uint32)
 
     def learn(self, words: list[bytes]) -> None:
-        """Adds the ids of new words, encoding many of them as one text."""
-        counts, ids = [], [self.ids]
-        for at in range(0, len(words), 2000):
-            some = [w.decode("utf-8", "replace") for w in words[at : at + 2000]]
+        """Adds the ids of new words."""
+        model, ids, counts, other = self.tokenizer.model.tokenize, [], [], []
+        for word in words:
+            parts = PLAIN.fullmatch(word) if self.plain else None
+            if parts is None:
+                other.append(word)
+                continue
+            before = len(ids)
+            ids += [t.id for t in model(parts[1].lower().decode())]
+            if parts[2]:
+                ids += [t.id for t in model(parts[2].decode())]
+            counts.append(len(ids) - before)
+            self.places[word] = len(self.places)
+        learned = [np.array(ids, np.uint32)]
+        for at in range(0, len(other), 1000):  # many words as one text; offsets tell whose the ids are
+            some = [w.decode("utf-8", "replace") for w in other[at : at + 1000]]
             found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             first = np.cumsum([0] + [len(w) + 1 for w in some])
             begins = np.array([a for a, _ in found.offsets], np.int64)
-            counts.append(np.bincount(np.searchsorted(first, begins, side="right") - 1, minlength=len(some))[: len(some)])
-            ids.append(np.array(found.ids, np.uint32))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts))])
-        self.ids = np.concatenate(ids)
+            counts += np.bincount(np.searchsorted(first, begins, side="right") - 1, minlength=len(some))[: len(some)].tolist()
+            learned.append(np.array(found.ids, np.uint32))
+        self.places.update(zip(other, range(len(self.places), len(self.places) + len(other)), strict=True))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        self.ids = np.concatenate([self.ids, *learned])
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by ``end_id``, and the number of ids per text."""
