@@ -68,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         result = ingest_job.run_batch_ingest(
             ingest_job.topic_tables(spark, args.topics), args.out, args.dlq, args.clock, args.run_id
         )
-        print(f"run {result.run_id}: wrote {list(result.written)}, already committed {list(result.skipped)}")
+        print(f"run {result.run_id}: wrote {list(result.written)}")
         return 0
     if args.command == "stream-ingest":
         options = dict(kv.split("=", 1) for kv in args.option)

@@ -47,6 +47,12 @@ def stream_dedup(df: DataFrame, spec: FeedSpec) -> DataFrame:
     return with_event_watermark(df, spec).dropDuplicatesWithinWatermark(list(spec.key))
 
 
+def one_copy(df: DataFrame, key: tuple[str, ...] = ("partition", "offset"), order: tuple[str, ...] = ("arrival_ts",)) -> DataFrame:
+    """The first of the rows that share ``key``: drops records that were captured or landed twice."""
+    w = Window.partitionBy(*key).orderBy(*order)
+    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+
+
 def dedup(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Latest-wins on batch frames, first-wins within the watermark on streams."""
     if df.isStreaming:

@@ -82,12 +82,13 @@ def _read_schema(spec: FeedSpec) -> T.StructType:
 
 def _timestamp_of(kind: Column, text: Column) -> Column:
     """Timestamp of a JSON value given its VARIANT type name and text: ISO-8601 text
-    or integer epoch seconds, else NULL (calendar-invalid text included)."""
+    or epoch seconds, else NULL (calendar-invalid text included)."""
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     utc_text = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    seconds = text.try_cast("bigint")
+    seconds = text.try_cast("decimal(20,6)")
+    is_number = kind.isin(*_INTEGER_TYPES, "DOUBLE") | kind.startswith("DECIMAL")
     return (
-        F.when(kind.isin(*_INTEGER_TYPES) & (F.abs(seconds) <= _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
+        F.when(is_number & (F.abs(seconds) <= _MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
         .when((kind == "STRING") & text.rlike(TIMESTAMP_TEXT), utc_text.try_cast("timestamp"))
     )
 
@@ -112,24 +113,34 @@ def _parse(records: DataFrame, spec: FeedSpec) -> DataFrame:
     )
     raw = F.from_json("raw_payload", _read_schema(spec), JSON_READ_OPTIONS)
     exploded = text.select("*", F.explode(F.array(raw)).alias("_raw"))
+    # A text field takes an array's JSON as its text.  Only where a value looks like one are the types read too.
+    texts = [f.name for f in spec.schema.fields if isinstance(f.dataType, T.StringType)]
+    typed_again = T.StructType([T.StructField(name, T.VariantType()) for name in texts])
+    bracket = reduce(lambda a, b: a | b, [F.coalesce(F.col(f"_raw.{name}").startswith("["), F.lit(False)) for name in texts], F.lit(False))
+    again = F.when(bracket, F.from_json("raw_payload", typed_again, {**JSON_READ_OPTIONS, "columnNameOfCorruptRecord": "_none"}))
+    exploded = exploded.withColumn("_types", again)
     times = [f.name for f in spec.schema.fields if isinstance(f.dataType, T.TimestampType)]
     described = exploded.select(
         "*",
         *[F.schema_of_variant(F.col(f"_raw.{name}")).alias(f"_kind_{name}") for name in times],
         *[F.variant_get(F.col(f"_raw.{name}"), "$", "string").alias(f"_text_{name}") for name in times],
     )
-    typed, bad_times = [], []
+    typed, bad_values = [], []
     for f in spec.schema.fields:
         if f.name in times:
             kind, value = F.col(f"_kind_{f.name}"), F.col(f"_text_{f.name}")
             ts = _timestamp_of(kind, value)
-            bad_times.append(kind.isNotNull() & (kind != "VOID") & ts.isNull())
+            bad_values.append(kind.isNotNull() & (kind != "VOID") & ts.isNull())
             typed.append(ts.alias(f.name))
+        elif f.name in texts:
+            is_array = F.coalesce(F.schema_of_variant(F.col(f"_types.{f.name}")).startswith("ARRAY"), F.lit(False))
+            bad_values.append(is_array)
+            typed.append(F.when(~is_array, F.col(f"_raw.{f.name}")).alias(f.name))
         else:
             typed.append(F.col(f"_raw.{f.name}").alias(f.name))
     corrupt = F.col(f"_raw.{_CORRUPT}")
     unreadable = corrupt.isNotNull()
-    for bad in bad_times:
+    for bad in bad_values:
         unreadable = unreadable | F.coalesce(bad, F.lit(False))
     parsed = F.struct(*typed, corrupt.alias(_CORRUPT), unreadable.alias("_unreadable"))
     return described.select(

@@ -24,7 +24,7 @@ PROGRESS_SCHEMA = T.StructType(
         T.StructField("numInputRows", T.LongType()),
         T.StructField("inputRowsPerSecond", T.DoubleType()),
         T.StructField("processedRowsPerSecond", T.DoubleType()),
-        T.StructField("durationMs", T.StructType([T.StructField("addBatch", T.LongType())])),
+        T.StructField("durationMs", T.StructType([T.StructField("addBatch", T.DoubleType())])),
         T.StructField(
             "stateOperators",
             T.ArrayType(T.StructType([T.StructField("numRowsDroppedByWatermark", T.LongType())])),
@@ -64,10 +64,14 @@ def parse_progress(log: DataFrame) -> DataFrame:
     parsed = log.select(
         "app_name",
         "polled_at",
+        "progress",
         F.explode(F.array(F.from_json("progress", PROGRESS_SCHEMA, _OPTIONS))).alias("_p"),
     )
     any_field = F.coalesce(*[_p(f.name).cast("string") for f in PROGRESS_SCHEMA.fields if f.name != _CORRUPT])
-    is_object = _p(_CORRUPT).isNull() | any_field.isNotNull()
+    # Inside brackets, a second value on the line is either an error or a second element.
+    line = F.try_parse_json(F.concat(F.lit("["), F.col("progress"), F.lit("]")))
+    one_object = F.schema_of_variant(line).startswith("ARRAY<OBJECT") & F.variant_get(line, "$[1]", "variant").isNull()
+    is_object = one_object & (_p(_CORRUPT).isNull() | any_field.isNotNull())
     dropped = F.aggregate(
         F.coalesce(_p("stateOperators"), F.array().cast(PROGRESS_SCHEMA["stateOperators"].dataType)),
         F.lit(0).cast("long"),
@@ -97,12 +101,12 @@ def distinct_batches(progress: DataFrame) -> DataFrame:
     return progress.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
-def metric_rows(batches: DataFrame) -> DataFrame:
-    """Three metric rows per batch; a missing or unreadable value gives 0.0."""
+def metric_rows(batches: DataFrame, *extra: str) -> DataFrame:
+    """Three metric rows per batch, with its ``extra`` columns; a missing or unreadable value gives 0.0."""
     values = {
         "inputRowsPerSecond": F.col("input_rate"),
         "processedRowsPerSecond": F.col("processed_rate"),
-        "durationMs.addBatch": F.col("add_batch_ms").cast("double"),
+        "durationMs.addBatch": F.col("add_batch_ms"),
     }
     structs = [
         F.struct(
@@ -113,8 +117,8 @@ def metric_rows(batches: DataFrame) -> DataFrame:
         for name, source, unit in METRICS
     ]
     return batches.select(
-        "app_name", "query_name", "run_id", "batch_id", F.explode(F.array(*structs)).alias("_m")
-    ).select("app_name", "query_name", "run_id", "batch_id", "_m.metric_name", "_m.value", "_m.unit")
+        "app_name", "query_name", "run_id", "batch_id", *extra, F.explode(F.array(*structs)).alias("_m")
+    ).select("app_name", "query_name", "run_id", "batch_id", "_m.metric_name", "_m.value", "_m.unit", *extra)
 
 
 def progress_metrics(log: DataFrame) -> DataFrame:

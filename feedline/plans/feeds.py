@@ -5,7 +5,8 @@ topic (``web_logs.parquet``, ...).  Each function returns a lazy DataFrame;
 nothing is collected.
 
 Copies of a record (same topic, partition and offset, captured twice) are
-removed before parsing wherever a result has one row per record.  Where the
+removed wherever a result has one row per record, after parsing and routing,
+so that only the columns a report needs are shuffled.  Where the
 next step deduplicates by feed key anyway, the copies are left in: they
 share the key and tie on arrival order, so the key dedup absorbs them
 without a second shuffle.
@@ -17,7 +18,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedline.operators.dedup import keep_latest
+from feedline.operators.dedup import keep_latest, one_copy
 from feedline.operators.envelope import envelope, union_feeds
 from feedline.operators.parse import parse_records, route_invalid, route_valid
 from feedline.operators.quality import clean_rows
@@ -43,17 +44,19 @@ def records(spark: SparkSession, base: str, spec: FeedSpec, distinct: bool = Tru
 
 def parsed(spark: SparkSession, base: str, spec: FeedSpec, strict: bool = False, distinct: bool = True) -> DataFrame:
     """Every record parsed and classified (one row per record when ``distinct``)."""
-    return parse_records(records(spark, base, spec, distinct), spec, strict)
+    rows = parse_records(records(spark, base, spec, distinct=False), spec, strict)
+    return distinct_records(rows) if distinct else rows
 
 
 def accepted(spark: SparkSession, base: str, spec: FeedSpec, distinct: bool = True) -> DataFrame:
     """Accepted records with arrival metadata and the declared fields."""
-    return route_valid(parsed(spark, base, spec, distinct=distinct), spec)
+    rows = route_valid(parsed(spark, base, spec, distinct=False), spec)
+    return distinct_records(rows) if distinct else rows
 
 
 def rejects(spark: SparkSession, base: str, spec: FeedSpec) -> DataFrame:
     """Dead-letter rows of one feed, one per distinct record."""
-    return route_invalid(parsed(spark, base, spec), spec)
+    return one_copy(route_invalid(parsed(spark, base, spec, distinct=False), spec))
 
 
 def clean_feed_from_accepted(rows: DataFrame, spec: FeedSpec, clock: Clock = None) -> DataFrame:

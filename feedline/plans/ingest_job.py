@@ -5,10 +5,11 @@ parse -> (rejects -> dead-letter Parquet per feed)
       -> Parquet partitioned by ``source``
 
 Each feed's topic is parsed once: the parsed records are persisted and
-feed both the dead-letter write and the clean branch.  Every write is an
-idempotent append (see :mod:`feedline.sinks.parquet`): the run id defaults
-to a digest of the input files and the clock, so re-running the same job
-after a failure or a success leaves the folders equal to one clean run.
+feed both the dead-letter write and the clean branch.  Every write replaces
+the rows of its own run only (see :mod:`feedline.sinks.parquet`).  The run id
+defaults to a digest of the input files' state and the clock, so doing the
+same job again leaves the folders equal to one clean run, while changed input
+is a new run.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.operators.dedup import one_copy
 from feedline.operators.envelope import ENVELOPE_COLUMNS, envelope, union_feeds
 from feedline.operators.parse import parse_records, route_invalid, route_valid
 from feedline.plans.feeds import REPLAY_CLOCK, Clock, clean_feed_from_accepted, topic_path
 from feedline.session import new_work_dir
-from feedline.sinks.parquet import append_once
+from feedline.sinks.parquet import write_run
 from feedline.sources import read_topic_table
 from feedline.spec import FEEDS, FeedSpec
 
@@ -39,23 +41,16 @@ DLQ_COLUMNS = ("feed", "partition", "offset", "arrival_ts", "raw_payload", "reas
 class BatchIngestResult:
     run_id: str
     written: tuple[str, ...]
-    skipped: tuple[str, ...]
 
 
-def _one_per_record(rejects: DataFrame) -> DataFrame:
-    """Re-captured copies of a rejected record (same partition and offset) land once."""
-    w = Window.partitionBy("partition", "offset").orderBy(F.col("arrival_ts").asc())
-    return rejects.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
-
-
-def default_run_id(topics: Mapping[str, DataFrame], clock: Clock) -> str:
-    """Digest of the input files of every feed and of the clock."""
-    h = hashlib.sha256()
-    for label in sorted(topics):
-        h.update(label.encode())
-        for path in sorted(topics[label].inputFiles()):
-            h.update(path.encode())
-    h.update(str(clock).encode())
+def content_id(tables: Mapping[str, DataFrame], *settings: object) -> str:
+    """Digest of the input files' paths, sizes and modification times, summed up by Spark, and of ``settings``."""
+    h = hashlib.sha256(repr(settings).encode())
+    for label in sorted(tables):
+        file = F.struct(*[F.col(f"_metadata.{c}").alias(c) for c in ("file_path", "file_size", "file_modification_time")])
+        files = tables[label].select(file.alias("file")).distinct()
+        count, total = files.agg(F.count("*"), F.sum(F.xxhash64("file").cast("decimal(20,0)"))).first()
+        h.update(f"{label} {count} {total}".encode())
     return h.hexdigest()[:32]
 
 
@@ -79,17 +74,18 @@ def run_batch_ingest(
     writes, so JSON is parsed once; turn it off when executors lack the disk
     to hold a parsed copy of the input, and the second write parses again.
     """
-    run_id = run_id or default_run_id(topics, clock)
+    run_id = run_id or content_id(topics, clock)
     parsed = {label: parse_records(records, specs[label]) for label, records in topics.items()}
     if keep_parsed and DLQ in outputs and ENVELOPES in outputs:
         parsed = {label: p.persist(StorageLevel.MEMORY_AND_DISK) for label, p in parsed.items()}
-    written, skipped = [], []
+    written = []
     try:
         if DLQ in outputs:
             for label, p in parsed.items():
-                rejects = _one_per_record(route_invalid(p, specs[label]))
+                rejects = one_copy(route_invalid(p, specs[label]))
                 target = f"{dlq_root.rstrip('/')}/{label}"
-                (written if append_once(rejects.select(*DLQ_COLUMNS), target, run_id) else skipped).append(target)
+                write_run(rejects.select(*DLQ_COLUMNS), target, run_id)
+                written.append(target)
         if ENVELOPES in outputs:
             envelopes = union_feeds(
                 *[
@@ -97,13 +93,13 @@ def run_batch_ingest(
                     for label, p in parsed.items()
                 ]
             )
-            ok = append_once(envelopes.select(*ENVELOPE_COLUMNS), output_path, run_id, partition_by)
-            (written if ok else skipped).append(output_path)
+            write_run(envelopes.select(*ENVELOPE_COLUMNS), output_path, run_id, partition_by)
+            written.append(output_path)
     finally:
         for p in parsed.values():
             if p.storageLevel.useMemory or p.storageLevel.useDisk:
                 p.unpersist()
-    return BatchIngestResult(run_id, tuple(written), tuple(skipped))
+    return BatchIngestResult(run_id, tuple(written))
 
 
 def topic_tables(spark: SparkSession, base: str, specs: Mapping[str, FeedSpec] = FEEDS) -> dict[str, DataFrame]:
@@ -117,8 +113,8 @@ def read_envelopes(spark: SparkSession, output_path: str) -> DataFrame:
 
 
 def read_dead_letters(spark: SparkSession, dlq_root: str, labels: Sequence[str] = tuple(FEEDS)) -> DataFrame:
-    """Dead-letter rows of every feed folder under ``dlq_root``."""
-    frames = [spark.read.parquet(f"{dlq_root.rstrip('/')}/{label}").select(*DLQ_COLUMNS) for label in labels]
+    """Dead-letter rows of every feed folder under ``dlq_root``; a reject that landed twice counts once."""
+    frames = [one_copy(spark.read.parquet(f"{dlq_root.rstrip('/')}/{label}").select(*DLQ_COLUMNS)) for label in labels]
     return union_feeds(*frames)
 
 

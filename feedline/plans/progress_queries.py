@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedline.operators import progress
 from feedline.operators.progress import METRIC_COLUMNS
 from feedline.session import new_work_dir
 
 
+PUBLISHED = ("run_id", "batch_id", "metric_name")
+
+
 def progress_log_path(base: str) -> str:
     return f"{base.rstrip('/')}/query_progress.parquet"
 
@@ -43,8 +47,9 @@ def publish_metrics(metrics: DataFrame, table_path: str) -> None:
     """
     spark = metrics.sparkSession
     try:
-        existing = spark.read.parquet(table_path).select("run_id", "batch_id", "metric_name")
-        new = metrics.join(existing, ["run_id", "batch_id", "metric_name"], "left_anti")
+        held = spark.read.parquet(table_path).select(*[F.col(c).alias(f"_{c}") for c in PUBLISHED])
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PUBLISHED]
+        new = metrics.join(held, same, "left_anti")
     except AnalysisException:
         new = metrics
     new = new.select(*METRIC_COLUMNS)

@@ -5,11 +5,10 @@ Per feed, one plan turns a stream of topic records into
 * cleaned, deduplicated rows: parse -> accepted -> clean -> event-time
   watermark -> ``dropDuplicatesWithinWatermark`` on the feed key (first copy
   wins; rows at or below the watermark are dropped and counted by Spark);
-* dead letters: parse -> rejects, one per record.  Re-captured copies of a
-  record (same topic, partition and offset, hence the same broker time) are
-  dropped within a watermark on the broker time.  Its default horizon is
-  seven days, the usual topic retention: a record cannot be re-read later
-  than that, so the state holds at most a week of reject ids.
+* dead letters: parse -> rejects, without state, so that no reject is lost
+  however late or out of order its file or partition is read.  A record that
+  was captured twice lands twice; readers count it once
+  (:func:`feedline.plans.ingest_job.read_dead_letters`).
 
 The unified job runs four queries: the main one (three feeds enveloped,
 unioned, optionally scored, written partitioned by ``source``) and one
@@ -19,6 +18,7 @@ handles are returned; nothing blocks.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -36,10 +36,7 @@ from feedline.spec import FEEDS, FeedSpec
 Clock = datetime | str | None
 Scorer = Callable[[DataFrame], DataFrame]
 
-# Horizon within which re-captured copies of a rejected record are recognised.
-COPY_HORIZON = "7 days"
-
-MAIN_QUERY = "unified_analytics_stream"
+MAIN_QUERY = "feedline_unified"
 
 # Session settings for long-running ingest with large dedup state: state kept in
 # RocksDB off the JVM heap, changelog checkpoints so each commit uploads only the
@@ -59,12 +56,9 @@ def clean_stream(records: DataFrame, spec: FeedSpec, clock: Clock = None) -> Dat
     return stream_dedup(cleaned, spec)
 
 
-def reject_stream(records: DataFrame, spec: FeedSpec, copy_horizon: str = COPY_HORIZON) -> DataFrame:
-    """Dead-letter rows of a record stream, copies of one record landing once."""
-    rejects = route_invalid(parse_records(records, spec), spec)
-    return rejects.withWatermark("arrival_ts", copy_horizon).dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
-    )
+def reject_stream(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Dead-letter rows of a record stream."""
+    return route_invalid(parse_records(records, spec), spec)
 
 
 @dataclass
@@ -79,11 +73,16 @@ class IngestHandles:
         return [self.main, *self.dlq.values()]
 
     def await_all(self, timeout_s: float | None = None) -> None:
-        for q in self.all:
-            if timeout_s is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout_s)
+        """Wait until every query has ended; the failure of any of them is raised as soon as it happens."""
+        end = None if timeout_s is None else time.monotonic() + timeout_s
+        while end is None or time.monotonic() < end:
+            for q in self.all:
+                if not q.isActive:
+                    q.awaitTermination()  # raises what ended it
+            running = [q for q in self.all if q.isActive]
+            if not running:
+                return
+            running[0].awaitTermination(1)
 
     def stop(self) -> None:
         for q in self.all:
@@ -145,7 +144,6 @@ def start_unified_ingest(
     partition_by: tuple[str, ...] = ("source",),
     query_name: str = MAIN_QUERY,
     specs: Mapping[str, FeedSpec] = FEEDS,
-    copy_horizon: str = COPY_HORIZON,
 ) -> IngestHandles:
     """Start the whole continuous ingest; returns the main and dead-letter query handles.
 
@@ -163,7 +161,7 @@ def start_unified_ingest(
     )
     dlq = {
         label: write_dlq_stream(
-            reject_stream(records, specs[label], copy_horizon), dlq_root, checkpoint_root, label, dlq_trigger
+            reject_stream(records, specs[label]), dlq_root, checkpoint_root, label, dlq_trigger
         )
         for label, records in dlq_sources.items()
     }
@@ -176,7 +174,7 @@ def start_kafka_ingest(
     output_path: str,
     dlq_root: str,
     checkpoint_root: str,
-    starting_offsets: Mapping[str, str | Mapping[int, int]] | str = "latest",
+    starting_offsets: Mapping[str, str | Mapping[int, int]] | Mapping[int, int] | str = "latest",
     kafka_options: Mapping[str, str] | None = None,
     trigger: str | None = DEFAULT_TRIGGER,
     clock: Clock = None,
@@ -193,7 +191,8 @@ def start_kafka_ingest(
     from feedline.sources import read_kafka_stream
 
     def start_of(label: str):
-        return starting_offsets if isinstance(starting_offsets, str) else starting_offsets.get(label, "latest")
+        by_feed = not isinstance(starting_offsets, str) and any(isinstance(k, str) for k in starting_offsets)
+        return starting_offsets.get(label, "latest") if by_feed else starting_offsets
 
     def read(label: str) -> DataFrame:
         return read_kafka_stream(spark, bootstrap_servers, specs[label].topic, start_of(label), False, kafka_options)

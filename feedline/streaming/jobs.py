@@ -9,23 +9,22 @@ record source (:func:`feedline.sources.read_kafka_stream`) and the trigger.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedline.operators.dedup import keep_latest
+from feedline.operators.dedup import keep_latest, one_copy
 from feedline.operators.parse import parse_records, route_valid
 from feedline.operators.progress import METRIC_COLUMNS, metric_rows, parse_progress
 from feedline.operators.quality import clean_rows
 from feedline.plans.feeds import REPLAY_CLOCK, Clock, topic_path
-from feedline.plans.ingest_job import read_dead_letters, read_envelopes
+from feedline.plans.ingest_job import content_id, read_dead_letters, read_envelopes
 from feedline.plans.progress_queries import progress_log_path
 from feedline.session import new_work_dir
-from feedline.sinks.parquet import AVAILABLE_NOW, append_once, write_dlq_stream, write_parquet_stream
+from feedline.sinks.parquet import AVAILABLE_NOW, write_dlq_stream, write_parquet_stream, write_run
 from feedline.sources import read_topic_files_stream
 from feedline.sources.topic import stream_glob
 from feedline.spec import FEEDS, SALES, SOCIAL, WEB, FeedSpec
-from feedline.streaming.ingest import COPY_HORIZON, clean_stream, reject_stream, start_feed_ingest, start_unified_ingest
+from feedline.streaming.ingest import clean_stream, reject_stream, start_feed_ingest, start_unified_ingest
 
 PROGRESS_LOG_SCHEMA = "app_name string, polled_at timestamp, progress string"
 
@@ -133,10 +132,9 @@ def unified_stream_ingest(spark: SparkSession, base: str, clock: Clock = REPLAY_
 
 # ---------------------------------------------------------------- catch-up and landing
 
-def valid_records_stream(records: DataFrame, spec: FeedSpec, copy_horizon: str = COPY_HORIZON) -> DataFrame:
-    """Accepted records with arrival metadata; copies of one record pass once."""
-    valid = route_valid(parse_records(records, spec), spec).drop("topic")
-    return valid.withWatermark("arrival_ts", copy_horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
+def valid_records_stream(records: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Accepted records with arrival metadata, without state: nothing is lost to lateness."""
+    return route_valid(parse_records(records, spec), spec).drop("topic")
 
 
 def available_now_drain(spark: SparkSession, base: str) -> DataFrame:
@@ -147,7 +145,7 @@ def available_now_drain(spark: SparkSession, base: str) -> DataFrame:
         q = write_parquet_stream(valid_records_stream(topic_stream(spark, base, SALES), SALES), out, checkpoints,
                                  None, AVAILABLE_NOW)
         q.awaitTermination()
-    return spark.read.parquet(out).select("partition", "offset", "arrival_ts", *SALES.fields)
+    return one_copy(spark.read.parquet(out)).select("partition", "offset", "arrival_ts", *SALES.fields)
 
 
 def land_accepted(records: DataFrame, spec: FeedSpec, landed_path: str, checkpoint: str,
@@ -158,24 +156,16 @@ def land_accepted(records: DataFrame, spec: FeedSpec, landed_path: str, checkpoi
     return write_parquet_stream(landed, landed_path, checkpoint, None, trigger, f"land_{spec.label}")
 
 
-def latest_from_landed(spark: SparkSession, landed_path: str, spec: FeedSpec) -> DataFrame:
-    """Latest arrival per key rebuilt from a landed table; late rows are never lost."""
-    landed = spark.read.parquet(landed_path)
-    return keep_latest(landed, spec.key)
-
-
-def rebuild_latest(spark: SparkSession, landed_path: str, latest_root: str, spec: FeedSpec) -> str:
-    """Write the latest-wins table of a landed table as a new version under
-    ``latest_root`` (one folder per set of landed files) and return its path.
+def rebuild_latest(spark: SparkSession, landed_path: str, latest_root: str, spec: FeedSpec) -> DataFrame:
+    """The latest-wins table of a landed table, kept as a version of its own under ``latest_root``.
 
-    Versions are never rewritten: readers of an older version keep a
-    consistent table while the next one is built.
+    A version belongs to one state of the landed files: readers of an older
+    one keep a consistent table while the next is built.
     """
     landed = spark.read.parquet(landed_path)
-    version = hashlib.sha256("\n".join(sorted(landed.inputFiles())).encode()).hexdigest()[:16]
-    path = f"{latest_root.rstrip('/')}/version={version}"
-    append_once(keep_latest(landed, spec.key), path, "rebuild")
-    return path
+    version = content_id({spec.label: landed})
+    write_run(keep_latest(landed, spec.key), latest_root, version)
+    return spark.read.parquet(latest_root).where(F.col("run") == version).drop("run")
 
 
 def latest_wins_corrections(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> DataFrame:
@@ -183,7 +173,7 @@ def latest_wins_corrections(spark: SparkSession, base: str, clock: Clock = REPLA
     work = new_work_dir(spark, "latest-wins")
     q = land_accepted(topic_stream(spark, base, SALES), SALES, f"{work}/landed", f"{work}/checkpoint", clock)
     q.awaitTermination()
-    latest = spark.read.parquet(rebuild_latest(spark, f"{work}/landed", f"{work}/latest", SALES))
+    latest = rebuild_latest(spark, f"{work}/landed", f"{work}/latest", SALES)
     return latest.select(
         "transaction_id", "partition", "offset", "arrival_ts", "timestamp", "user_id", "product_id",
         "price", "quantity", "currency", "amount", "ingest_ts",
@@ -192,12 +182,9 @@ def latest_wins_corrections(spark: SparkSession, base: str, clock: Clock = REPLA
 
 # ---------------------------------------------------------------- progress metrics
 
-def metrics_stream(log: DataFrame, repoll_horizon: str = "1 day") -> DataFrame:
-    """Metric rows of a streaming progress log; a batch polled again within
-    ``repoll_horizon`` of its first poll publishes once."""
-    parsed = parse_progress(log).withWatermark("polled_at", repoll_horizon)
-    batches = parsed.dropDuplicatesWithinWatermark(["run_id", "batch_id"])
-    return metric_rows(batches)
+def metrics_stream(log: DataFrame) -> DataFrame:
+    """Metric rows of a streaming progress log with the time of their poll, without state."""
+    return metric_rows(parse_progress(log), "polled_at")
 
 
 def progress_metrics_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -206,5 +193,6 @@ def progress_metrics_stream(spark: SparkSession, base: str) -> DataFrame:
     log = spark.readStream.schema(PROGRESS_LOG_SCHEMA).parquet(stream_glob(progress_log_path(base)))
     q = write_parquet_stream(metrics_stream(log), out, checkpoints, None, AVAILABLE_NOW, "progress_metrics")
     q.awaitTermination()
-    return spark.read.parquet(out).select(*METRIC_COLUMNS)
+    first = one_copy(spark.read.parquet(out), ("run_id", "batch_id", "metric_name"), ("polled_at", "app_name"))
+    return first.select(*METRIC_COLUMNS)
 

@@ -84,8 +84,8 @@ def read_field(v, typ):
             return True, float(v)
         return False, None
     if typ == "timestamp":
-        if isinstance(v, int) and not isinstance(v, bool):
-            return True, datetime.fromtimestamp(v, tz=timezone.utc)
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return True, datetime.fromtimestamp(0, tz=timezone.utc) + timedelta(microseconds=round(v * 10**6))
         if isinstance(v, str):
             t = read_time(v)
             return (t is not None), t

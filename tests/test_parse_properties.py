@@ -25,14 +25,14 @@ times = st.one_of(
     ),
     # Epoch seconds within what Python datetimes can hold once collected.
     st.integers(-(2**35), 2**35),
-    st.sampled_from(["not-a-time", "", "2025-03-01", 1.5, True]),
+    st.sampled_from(["not-a-time", "", "2025-03-01", 1.5, 1740787200.25, 1740787200.0, True]),
 )
 scalars = st.one_of(st.none(), st.booleans(), st.integers(-(2**40), 2**40), st.text(max_size=8),
                     st.floats(allow_nan=False, allow_infinity=False, width=32))
 field_values = {
     "timestamp": st.one_of(st.none(), times),
     "transaction_id": st.one_of(st.none(), st.text(max_size=6), st.integers(0, 99)),
-    "user_id": st.one_of(st.none(), st.text(max_size=6), st.dictionaries(st.sampled_from("ab"), st.integers(0, 9), max_size=2)),
+    "user_id": st.one_of(st.none(), st.text(max_size=6), st.just("[1]"), st.lists(st.integers(0, 9), max_size=2), st.dictionaries(st.sampled_from("ab"), st.integers(0, 9), max_size=2)),
     "product_id": st.one_of(st.none(), st.text(max_size=6)),
     "price": scalars,
     "quantity": scalars,
