@@ -53,13 +53,6 @@ def one_copy(df: DataFrame, key: tuple[str, ...] = ("partition", "offset"), orde
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
-def dedup(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Latest-wins on batch frames, first-wins within the watermark on streams."""
-    if df.isStreaming:
-        return stream_dedup(df, spec)
-    return keep_latest(df, spec.key)
-
-
 def late_flags(
     df: DataFrame,
     event_col: str,

@@ -80,7 +80,7 @@ def _read_schema(spec: FeedSpec) -> T.StructType:
     return T.StructType(fields + [T.StructField(_CORRUPT, T.StringType(), True)])
 
 
-def _timestamp_of(kind: Column, text: Column) -> Column:
+def timestamp_of(kind: Column, text: Column) -> Column:
     """Timestamp of a JSON value given its VARIANT type name and text: ISO-8601 text
     or epoch seconds, else NULL (calendar-invalid text included)."""
     has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
@@ -129,7 +129,7 @@ def _parse(records: DataFrame, spec: FeedSpec) -> DataFrame:
     for f in spec.schema.fields:
         if f.name in times:
             kind, value = F.col(f"_kind_{f.name}"), F.col(f"_text_{f.name}")
-            ts = _timestamp_of(kind, value)
+            ts = timestamp_of(kind, value)
             bad_values.append(kind.isNotNull() & (kind != "VOID") & ts.isNull())
             typed.append(ts.alias(f.name))
         elif f.name in texts:

@@ -22,7 +22,7 @@ from feedline.operators.quality import fill_defaults, line_amount as add_line_am
 from feedline.operators.quality import normalize_case, require_fields, stamp_ingest, trim_text
 from feedline.plans import feeds
 from feedline.plans.feeds import REPLAY_CLOCK, Clock
-from feedline.sources import decoded_records, from_offsets, start_offsets_at
+from feedline.sources import decoded_records, distinct_records, from_offsets, start_offsets_at
 from feedline.spec import FEEDS, SALES, SOCIAL, WEB, FeedSpec
 
 # Broker time from which the offset scan report starts reading each partition.
@@ -72,9 +72,9 @@ def feed_scan_offsets(spark: SparkSession, base: str) -> DataFrame:
     The starting offsets are derived from the table itself: per partition the
     first offset whose broker time is at or after :data:`SCAN_FROM`.
     """
-    recs = feeds.records(spark, base, WEB)
+    recs = feeds.records(spark, base, WEB, distinct=False)
     start = start_offsets_at(recs, clock_column(SCAN_FROM))
-    return decoded_records(from_offsets(recs, start))
+    return decoded_records(distinct_records(from_offsets(recs, start)))
 
 
 # ---------------------------------------------------------------- cleaning steps

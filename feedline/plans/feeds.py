@@ -17,13 +17,15 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedline.operators.dedup import keep_latest, one_copy
 from feedline.operators.envelope import envelope, union_feeds
-from feedline.operators.parse import parse_records, route_invalid, route_valid
+from feedline.operators.parse import parse_records, route_invalid, route_valid, timestamp_of
 from feedline.operators.quality import clean_rows
 from feedline.sources import distinct_records, read_topic_table
-from feedline.spec import FEEDS, FeedSpec
+from feedline.spec import ARRIVAL_ORDER, FEEDS, FeedSpec
 
 Clock = datetime | str | None
 
@@ -64,6 +66,20 @@ def clean_feed_from_accepted(rows: DataFrame, spec: FeedSpec, clock: Clock = Non
     return keep_latest(clean_rows(rows, spec, clock), spec.key).select(*spec.clean_columns)
 
 
+def clean_table(rows: DataFrame, spec: FeedSpec, clock: Clock = None) -> DataFrame:
+    """Clean a frame that holds only the feed's own columns, such as an archive: one row per feed key.
+
+    A text event time is read by the same rules as a payload's.  Without
+    arrival columns nothing tells which copy is the latest, so the one that
+    sorts last on its cleaned values stays, the same one on every run.
+    """
+    if isinstance(rows.schema[spec.event_time].dataType, T.StringType):
+        rows = rows.withColumn(spec.event_time, timestamp_of(F.lit("STRING"), F.col(spec.event_time)))
+    cleaned = clean_rows(rows, spec, clock)
+    order = [c for c in ARRIVAL_ORDER if c in rows.columns] + [c for c in spec.clean_columns if c not in spec.key]
+    return keep_latest(cleaned, spec.key, order).select(*spec.clean_columns)
+
+
 def clean_feed(spark: SparkSession, base: str, spec: FeedSpec, clock: Clock = None) -> DataFrame:
     """The cleaned feed: one row per key, the latest arrival winning."""
     return clean_feed_from_accepted(accepted(spark, base, spec, distinct=False), spec, clock)

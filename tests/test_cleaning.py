@@ -1,4 +1,4 @@
-"""Cleaning steps on rows the tests build: one duplicated row per feed, then edge cases."""
+"""Cleaning steps on rows the tests build: whole tables, then edge cases."""
 
 import json
 from datetime import datetime, timezone
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedline.operators.dedup import keep_latest
 from feedline.operators.envelope import envelope, payload_columns, unpack
 from feedline.operators.quality import clean_rows
-from feedline.plans.feeds import clean_feed_from_accepted
+from feedline.plans.feeds import clean_feed_from_accepted, clean_table
 from feedline.spec import SALES, SOCIAL, WEB
 
 CLOCK = "2025-03-10T00:00:00Z"
@@ -25,22 +25,21 @@ def _frame(spark, spec, rows, arrival=True):
     return df.select(*cols, *([c for c in ("partition", "offset", "arrival_ts") if arrival]))
 
 
-def test_sales_twice_gives_one_row_with_amount(spark):
-    row = (T0, "t1", "u1", "p1", 10.0, 2, "USD")
-    out = clean_feed_from_accepted(_frame(spark, SALES, [row, row]), SALES, CLOCK).collect()
-    assert len(out) == 1 and out[0]["amount"] == 20.0 and out[0]["currency"] == "USD"
-
-
-def test_web_twice_gives_one_row_with_default_method(spark):
-    row = (T0, "1.1.1.1", None, "/", 200, "ua", "s1")
-    out = clean_feed_from_accepted(_frame(spark, WEB, [row, row]), WEB, CLOCK).collect()
-    assert len(out) == 1 and out[0]["method"] == "GET" and out[0]["status"] == 200
-
-
-def test_social_twice_gives_one_row_trimmed_default_lang(spark):
-    row = (T0, "p1", "u1", " hello ", "twitter", None)
-    out = clean_feed_from_accepted(_frame(spark, SOCIAL, [row, row]), SOCIAL, CLOCK).collect()
-    assert len(out) == 1 and out[0]["lang"] == "en" and out[0]["text"] == "hello"
+def test_archived_tables_clean_without_arrival_columns(spark):
+    """Made-up archive rows: text event times, keys that repeat, and a row without its required fields."""
+    sales = spark.createDataFrame(
+        [("2023-05-06T07:08:09Z", "s-7", "ann", "mug", None, 3, "eur"), ("2023-05-06T09:08:09+02:00", "s-7", "ann", "mug", 4.5, 3, "eur"),
+         ("2023-05-06 10:00:00", "s-8", "bob", "pan", -2.0, None, None), ("yesterday", "s-9", "bob", "pan", 1.0, 1, None)],
+        "timestamp string, transaction_id string, user_id string, product_id string, price double, quantity int, currency string",
+    )
+    rows = {r.transaction_id: (r.timestamp, r.amount) for r in clean_table(sales, SALES, CLOCK).collect()}
+    assert rows == {"s-7": (datetime(2023, 5, 6, 7, 8, 9), 13.5), "s-8": (datetime(2023, 5, 6, 10), -2.0)}
+    hits = [(T0, "10.0.0.9", "put", "/cart", None, None, "v1"), (T0, "10.0.0.9", None, "/cart", 201, None, "v1"), (T0, None, "get", "/", 1, None, "v2")]
+    web = clean_table(_frame(spark, WEB, hits, arrival=False), WEB, CLOCK).collect()
+    assert [(r.session_id, r.method, r.status) for r in web] == [("v1", "PUT", 0)]
+    posts = [(T0, "n1", "cy", "  two words ", "forum", "DE"), (T0, "n1", "cy", "  two words ", "forum", "DE"), (T0, "n2", "cy", "x", None, None)]
+    social = clean_table(_frame(spark, SOCIAL, posts, arrival=False), SOCIAL, CLOCK).orderBy("post_id").collect()
+    assert [(r.text, r.lang) for r in social] == [("two words", "de"), ("x", "en")]
 
 
 def test_edge_cases(spark):

@@ -6,7 +6,9 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from feedline.operators.progress import progress_metrics
 from feedline.plans import progress_queries as pq_queries
+from feedline.plans.progress_queries import publish_metrics
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -69,3 +71,20 @@ def test_publish_once(spark, base, scratch):
     pq_queries.publish_metrics(metrics, table)
     pq_queries.publish_metrics(metrics, table)
     assert spark.read.parquet(table).count() == metrics.count()
+
+
+def test_publishing_twice_and_odd_lines(spark, scratch):
+    """Made-up lines: a fractional duration, two objects on a line, and a batch without a run id."""
+    lines = [
+        '{"name":"q","batchId":1,"durationMs":{"addBatch":12.5}}',
+        '{"name":"q","runId":"r","batchId":2} {"name":"q","runId":"r","batchId":3}',
+        '{"name":"q","runId":"r","batchId":4},{"name":"q","runId":"r","batchId":5}',
+    ]
+    log = spark.createDataFrame([("app", line) for line in lines], "app_name string, progress string").selectExpr(
+        "app_name", "timestamp'2025-03-01 00:00:00' AS polled_at", "progress"
+    )
+    for _ in range(2):
+        publish_metrics(progress_metrics(log), f"{scratch}/metrics")
+    rows = spark.read.parquet(f"{scratch}/metrics").collect()
+    assert {(r.batch_id, r.metric_name): r.value for r in rows if r.value} == {(1, "BatchDurationMs"): 12.5}
+    assert len(rows) == 3

@@ -8,7 +8,10 @@ from pyspark.sql import types as T
 
 from feedline.operators.dedup import stream_dedup
 from feedline.sinks.parquet import AVAILABLE_NOW, write_parquet_stream
-from feedline.spec import FeedSpec
+from feedline.sources import TOPIC_SCHEMA, as_records
+from feedline.spec import SALES, FeedSpec
+from feedline.streaming.ingest import reject_stream
+from feedline.streaming.jobs import valid_records_stream
 
 TOY = FeedSpec(
     label="toy",
@@ -79,3 +82,23 @@ def test_large_state_settings_run(spark, scratch):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_landing_keeps_old_records_read_after_recent_ones(spark, scratch):
+    """Four made-up files, one per trigger, the recent ones first: every record and reject lands once."""
+    records, expected = f"{scratch}/topic", []
+    for i, day in enumerate(["2025-03-20", "2025-03-21", "2025-03-01", "2025-02-27"]):
+        good = json.dumps({"timestamp": f"{day}T00:00:00Z", "transaction_id": f"t{i}", "user_id": "u", "product_id": "p"})
+        rows = [(None, good.encode(), SALES.topic, 0, 2 * i), (None, b"{", SALES.topic, 0, 2 * i + 1)]
+        frame = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long")
+        frame = frame.selectExpr("*", f"timestamp'{day} 00:00:00' AS timestamp", "1 AS timestampType").coalesce(1)
+        frame.write.mode("append").parquet(records)
+        for name in set(os.listdir(records)) - {n for n, _ in expected}:
+            if name.endswith(".parquet"):
+                expected.append((name, i))
+                os.utime(f"{records}/{name}", (time.time() - 1000 + 10 * i,) * 2)
+    stream = as_records(spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(records))
+    for name, rows in (("valid", valid_records_stream(stream, SALES)), ("rejects", reject_stream(stream, SALES))):
+        write_parquet_stream(rows, f"{scratch}/{name}", f"{scratch}/chk-{name}", None, AVAILABLE_NOW).awaitTermination()
+        offsets = sorted(r.offset for r in spark.read.parquet(f"{scratch}/{name}").collect())
+        assert offsets == [2 * i + (name == "rejects") for i in range(4)]
