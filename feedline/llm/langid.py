@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.batches import blocks
+from feedline.llm.tables import stored
 
 PROFILE = 300
 UNKNOWN = "und"
@@ -84,11 +85,16 @@ def out_of_place(grams: np.ndarray, profile: np.ndarray) -> float:
     return float(np.minimum(away, PROFILE).mean()) / PROFILE
 
 
-def training_rows(docs: DataFrame, doc_id: str, lang: str, allowed: Column, per_language: int) -> DataFrame:
-    """Up to ``per_language`` documents of every language, the same ones on every run."""
-    first = Window.partitionBy(lang).orderBy(F.xxhash64(doc_id))
-    some = docs.where(allowed & F.col(lang).isNotNull()).select(doc_id, lang).withColumn("_place", F.row_number().over(first))
-    return docs.join(some.where(F.col("_place") <= per_language).select(doc_id), doc_id, "left_semi")
+def training_rows(docs: DataFrame, doc_id: str, lang: str, text: str, allowed: Column, per_language: int) -> DataFrame:
+    """``lang`` and ``text`` of about ``per_language`` documents of every language, the same ones on every run.
+
+    The ids' hashes decide, so a language with many documents needs no sorting.
+    """
+    known = docs.where(allowed & F.col(lang).isNotNull()).select(doc_id, F.col(lang).alias("_name"), text)
+    counts = stored(known.groupBy("_name").count().withColumnsRenamed({"_name": "_counted", "count": "_count"}), "languages")
+    place = F.pmod(F.xxhash64(doc_id), F.lit(1 << 30)) / float(1 << 30)
+    some = known.join(counts, F.col("_name") == F.col("_counted")).where(place * F.col("_count") < per_language)
+    return some.select(F.col("_name").alias("lang"), F.col(text).alias("text"))
 
 
 def languages(
@@ -96,12 +102,12 @@ def languages(
 ) -> DataFrame:
     """``docs`` with ``_lang``: the predicted ``lang`` and its ``score`` from 0 to 1.
 
-    Profiles come from up to ``per_language`` documents of each non-NULL
+    Profiles come from about ``per_language`` documents of each non-NULL
     ``lang`` among the ``allowed`` rows.  Predictions use the whole text and
     nothing else.  Texts that are NULL or have no letter are ``und`` with
     score 0, as is everything if there is nothing to learn from.
     """
-    known = profiles(training_rows(docs, doc_id, lang, allowed, per_language), lang, text)
+    known = profiles(training_rows(docs, doc_id, lang, text, allowed, per_language), "lang", "text")
 
     def best(value: str | None) -> tuple[str, float]:
         grams = ngrams(value or "")[0][:PROFILE]
