@@ -7,10 +7,13 @@ Sorting all suffixes of a corpus would put a row per byte into every shuffle.
 Here a text is cut into segments first: among the q-grams of each window of
 ``length`` bytes the one with the smallest hash is its anchor, and a segment
 holds the neighbouring windows with a common anchor.  Equal windows have equal
-anchors, so segments that could share a window meet under one key.  Where they
-meet, bucket-pointer refinement groups equal windows: buckets of 8-byte grams
-are refined by the bucket numbers of later offsets, and each result is used
-again for strings twice as long.
+anchors, so segments that could share a window meet under one key.
+
+Anchor hashes are exchanged first.  Only segments whose anchor occurs in
+another document travel with their text.  Where they meet, bucket-pointer
+refinement groups equal windows: buckets of 8-byte grams are refined by the
+bucket numbers of later offsets, and each result is used again for strings
+twice as long.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.batches import blocks, utf8
@@ -28,8 +32,13 @@ from feedline.llm.batches import blocks, utf8
 GRAM = 16
 BASE = 0x9E3779B97F4A7C15
 #: Text that one task searches for repeats of its own before it sends segments.
-BLOCK = 1 << 23
-MEETING = "anchor bigint, doc_id bigint, start bigint, stop bigint, segment binary"
+BLOCK = 1 << 25
+#: Anchors keep 48 bits of their hash, above 16 zero bits that pack well: unlike anchors with equal bits only send
+#: a few segments in vain.
+UNUSED_BITS = 16
+ANCHORS = "anchor bigint, doc_id bigint, known bigint"
+#: ``stop`` is set where there is no ``segment``.
+MEETING = "anchor int, doc_id bigint, start bigint, stop bigint, segment binary"
 SPANS = "doc_id bigint, start bigint, stop bigint"
 
 
@@ -63,7 +72,12 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     at = anchors(hashes, length - GRAM + 1)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
     last = np.r_[first[1:], len(at)] - 1
-    return hashes[at[first]].view(np.int64), first, last + length
+    return (hashes[at[first]] << np.uint64(UNUSED_BITS)).view(np.int64), first, last + length
+
+
+def short(anchors: np.ndarray) -> np.ndarray:
+    """31 bits of each anchor, enough within one document."""
+    return (anchors >> UNUSED_BITS) % (1 << 31)
 
 
 def window_buckets(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -79,26 +93,59 @@ def window_buckets(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndar
     return np.unique(buckets[starts] * len(data) + buckets[starts + length - size], return_inverse=True)[1]
 
 
+def _ask(length: int):
+    """Anchors of every document, so that the rows of an anchor number at most one per block of text.
+
+    ``known`` is 0 where other blocks must tell whether the anchor recurs.  In a
+    block with several documents of one anchor, the first asks on behalf of
+    all; each also gets a row with its own non-zero ``known``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, 1, BLOCK):
+            found = [
+                (np.unique(segments(utf8(text), length)[0]), doc_id.as_py())
+                for doc_id, text in zip(*batch.columns, strict=True)
+                if doc_id.is_valid
+            ]
+            if not found:
+                continue
+            anchor = np.concatenate([a for a, _ in found])
+            doc = np.repeat(np.array([d for _, d in found], np.int64), [len(a) for a, _ in found])
+            order = np.argsort(anchor, kind="stable")
+            same = np.diff(anchor[order]) == 0
+            asks = np.sort(order[~np.r_[False, same][: len(order)]])  # in order of documents, which packs better
+            shared = order[(np.r_[False, same] | np.r_[same, False])[: len(order)]]
+            rows = np.r_[asks, shared]
+            known = np.r_[np.zeros(len(asks), np.int64), doc[shared] | np.int64(1 << 62)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor[rows], doc[rows], known)], ["anchor", "doc_id", "known"])
+
+    return run
+
+
 def _send(length: int):
-    """Segments of every document; those that repeat from a smaller id in the same block are settled at once."""
+    """Segments with a listed anchor; those that repeat from a smaller id in the same block are settled at once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1, BLOCK):
             seen: dict[bytes, int] = {}
-            ids = batch.column(0).to_pylist()
+            ids, listed = batch.column(0).to_pylist(), batch.column(2)
             rows: list[tuple] = []
-            for row in sorted((r for r in range(len(ids)) if ids[r] is not None), key=ids.__getitem__):
+            for row in sorted((r for r in range(len(ids)) if listed[r].is_valid), key=ids.__getitem__):
                 text, doc_id = utf8(batch.column(1)[row]), ids[row]
                 settled: list[list[int]] = []
-                for anchor, start, stop in zip(*(x.tolist() for x in segments(text, length)), strict=True):
+                found = segments(text, length)
+                keys = short(found[0])
+                recurs = np.isin(keys, listed[row].values.to_numpy())
+                for anchor, start, stop in zip(*(x[recurs].tolist() for x in (keys, *found[1:])), strict=True):
                     segment = text[start:stop]
                     if seen.setdefault(segment, doc_id) == doc_id:
-                        rows.append((anchor, doc_id, start, stop, segment))
+                        rows.append((anchor, doc_id, start, 0, segment))
                     elif settled and start <= settled[-1][1]:
                         settled[-1][1] = stop
                     else:
                         settled.append([start, stop])
-                rows += [(doc_id, doc_id, start, stop, None) for start, stop in settled]
+                rows += [(doc_id % (1 << 31), doc_id, start, stop, None) for start, stop in settled]
                 if len(rows) > 100_000:
                     yield sent(rows)
                     rows = []
@@ -106,7 +153,7 @@ def _send(length: int):
 
     def sent(rows: list[tuple]) -> pa.RecordBatch:
         columns = list(zip(*rows, strict=True)) or [[]] * 5
-        kinds = [pa.int64()] * 4 + [pa.binary()]
+        kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "doc_id", "start", "stop", "segment"]
         )
@@ -128,7 +175,7 @@ def _meet(length: int):
         if met.any():
             rows = np.flatnonzero(met)
             data = np.frombuffer(b"".join(table.column(4).take(pa.array(rows)).to_pylist()) + bytes(length), np.uint8)
-            sizes = stop[rows] - start[rows]
+            sizes = pc.binary_length(table.column(4)).to_numpy(zero_copy_only=False)[rows].astype(np.int64)
             counts = sizes - length + 1  # windows of each segment
             row = np.repeat(np.arange(len(rows)), counts)
             inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -177,13 +224,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
-def repeated_spans(docs: DataFrame, doc_id: str, text: str, length: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of byte ranges to remove; ranges may overlap."""
-    sent = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).mapInArrow(_send(length), MEETING)
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``stop`` of byte ranges to remove from ``texts`` (doc_id, text); ranges may overlap."""
+    asked = texts.mapInArrow(_ask(length), ANCHORS)
+    rows = F.count("*").over(Window.partitionBy("anchor", "known"))
+    recurring = asked.withColumn("_rows", rows).where((F.col("known") != 0) | (F.col("_rows") > 1))
+    key = F.pmod(F.shiftright("anchor", UNUSED_BITS), F.lit(1 << 31)).cast("int")  # as short() does
+    listed = recurring.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(key).alias("_anchors"))
+    # A left join, like the one that cuts the texts, so that both use one shuffle of the texts.
+    sent = with_lists(texts, listed).mapInArrow(_send(length), MEETING)
     met = sent.repartition("anchor").sortWithinPartitions("anchor")
     return met.mapInArrow(_meet(length), SPANS)
 
 
+def with_lists(texts: DataFrame, lists: DataFrame) -> DataFrame:
+    """``texts`` with the list that ``lists`` (_doc, list) has for each document, or NULL."""
+    return texts.join(lists, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+
+
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """Per document its size, the bytes and runs removed, and the SHA-256 of what is left.
 
@@ -191,10 +249,10 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     itself.  Rows without an id stay whole and remove nothing from others;
     rows that share an id must share their text.
     """
-    spans = repeated_spans(docs, doc_id, text, length).groupBy(F.col("doc_id").alias("_doc")).agg(
+    texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    spans = repeated_spans(texts, length).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("start", "stop")).alias("_spans")
     )
-    joined = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text).join(spans, F.col("doc_id") == F.col("_doc"), "left")
-    return joined.select("doc_id", text, "_spans").mapInArrow(
+    return with_lists(texts, spans).mapInArrow(
         _cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
     )
