@@ -18,12 +18,12 @@ import sys
 from pyspark.sql import SparkSession
 
 from feedline.operators.scoring import http_client_factory, score_model, score_endpoint
-from feedline.plans import batch_queries, ingest_job, progress_queries
+from feedline.plans import activity_queries, batch_queries, ingest_job, progress_queries
 from feedline.streaming.ingest import start_kafka_ingest
 
 REPORTS = {
     name: getattr(module, name)
-    for module in (batch_queries, progress_queries)
+    for module in (activity_queries, batch_queries, progress_queries)
     for name in dir(module)
     if not name.startswith("_")
     and callable(getattr(module, name))

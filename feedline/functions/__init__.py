@@ -10,6 +10,7 @@ from feedline.functions.columns import (
     row_to_json,
     strip_spaces,
     upper_case,
+    utc_day,
 )
 
 __all__ = [
@@ -22,4 +23,5 @@ __all__ = [
     "row_to_json",
     "strip_spaces",
     "upper_case",
+    "utc_day",
 ]

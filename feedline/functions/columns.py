@@ -66,6 +66,11 @@ def floor_hour(c: str | Column) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
 
 
+def utc_day(c: str | Column) -> Column:
+    """Days since 1970-01-01 in UTC, whatever the session zone."""
+    return F.floor(F.unix_seconds(_col(c)) / 86_400).cast("int")
+
+
 def clock_column(clock: datetime | str | None) -> Column:
     """The ingest clock as a timestamp column.
 

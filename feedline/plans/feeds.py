@@ -94,5 +94,10 @@ def unified(spark: SparkSession, base: str, clock: Clock = None, specs: tuple[Fe
     return union_feeds(*[feed_envelope(spark, base, spec, clock) for spec in specs])
 
 
+def unify_archives(archives: dict[str, DataFrame], clock: Clock = None) -> DataFrame:
+    """Envelopes of archived feed tables, given by feed label; see :func:`clean_table`."""
+    return union_feeds(*[envelope(clean_table(rows, FEEDS[label], clock), FEEDS[label]) for label, rows in archives.items()])
+
+
 def all_rejects(spark: SparkSession, base: str, specs: tuple[FeedSpec, ...] = tuple(FEEDS.values())) -> DataFrame:
     return union_feeds(*[rejects(spark, base, spec) for spec in specs])
