@@ -43,6 +43,11 @@ def sha1_base32(data: Column) -> Column:
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
+def urn(page_id: Column) -> Column:
+    """Record id of a page."""
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
+
+
 def records(pages: DataFrame, page_id: str, url: str, html: str, date: str, min_revisit: int) -> DataFrame:
     """One ``record`` (text without its last line feed) per page.
 
@@ -63,7 +68,6 @@ def records(pages: DataFrame, page_id: str, url: str, html: str, date: str, min_
     revisit = F.coalesce(F.col("page_id") != F.col("first_id"), F.lit(False)) | (
         F.col("page_id").isNull() & F.col("first_id").isNotNull()
     )
-    urn = lambda column: F.concat(F.lit("<urn:page:"), F.coalesce(column.cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.octet_length("body").cast("string"),
