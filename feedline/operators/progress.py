@@ -29,6 +29,7 @@ PROGRESS_SCHEMA = T.StructType(
             "stateOperators",
             T.ArrayType(T.StructType([T.StructField("numRowsDroppedByWatermark", T.LongType())])),
         ),
+        T.StructField("sources", T.ArrayType(T.StructType([T.StructField("description", T.StringType())]))),
         T.StructField(_CORRUPT, T.StringType()),
     ]
 )
@@ -57,8 +58,8 @@ def parse_progress(log: DataFrame) -> DataFrame:
     """One row per log line that holds a JSON object.
 
     Columns: app_name, polled_at, query_name, run_id, batch_id, input_rate,
-    processed_rate, add_batch_ms, dropped_by_watermark.  Lines that are not a
-    JSON object (truncated, garbage) are skipped.  A field of the wrong type
+    processed_rate, add_batch_ms, dropped_by_watermark, stateOperators,
+    sources.  Lines that are not a JSON object (truncated, garbage) are skipped.  A field of the wrong type
     reads as NULL without dropping the line.
     """
     parsed = log.select(
@@ -87,6 +88,8 @@ def parse_progress(log: DataFrame) -> DataFrame:
         _p("processedRowsPerSecond").alias("processed_rate"),
         _p("durationMs.addBatch").alias("add_batch_ms"),
         dropped.alias("dropped_by_watermark"),
+        _p("stateOperators"),
+        _p("sources"),
     )
 
 
@@ -154,3 +157,21 @@ def watermark_drops(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("batches"),
         F.sum("dropped_by_watermark").cast("long").alias("dropped_rows"),
     )
+
+
+def watermark_drops_by_topic(log: DataFrame) -> DataFrame:
+    """Per topic of streams that read several: distinct batches and rows their watermarks dropped.
+
+    A state operator belongs to the source at the same place in the progress
+    record, whose description names the topic in its inner brackets.  Of
+    several polls of a batch the greatest count holds.
+    """
+    pair = F.explode(F.arrays_zip("stateOperators", "sources")).alias("_pair")
+    batches = parse_progress(log).where(F.col("run_id").isNotNull() & F.col("batch_id").isNotNull())
+    counted = (
+        batches.select("run_id", "batch_id", pair)
+        .where(F.col("_pair.stateOperators").isNotNull() & F.col("_pair.sources").isNotNull())
+        .groupBy("run_id", "batch_id", F.regexp_extract("_pair.sources.description", r"\[([^\[\]]*)\]", 1).alias("topic"))
+        .agg(F.coalesce(F.max("_pair.stateOperators.numRowsDroppedByWatermark"), F.lit(0)).alias("dropped"))
+    )
+    return counted.groupBy("topic").agg(F.count("*").alias("batches"), F.sum("dropped").alias("dropped_rows"))

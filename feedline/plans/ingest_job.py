@@ -29,7 +29,7 @@ from feedline.plans.feeds import REPLAY_CLOCK, Clock, clean_feed_from_accepted,
 from feedline.session import new_work_dir
 from feedline.sinks.parquet import write_run
 from feedline.sources import read_topic_table
-from feedline.spec import FEEDS, FeedSpec
+from feedline.spec import FEEDS, PROGRESS, FeedSpec
 
 DLQ = "dlq"
 ENVELOPES = "envelopes"
@@ -155,3 +155,22 @@ def unified_batch_rerun(spark: SparkSession, base: str, clock: Clock = REPLAY_CL
     run_batch_ingest(topics, out, dlq, clock)
     run_batch_ingest(topics, out, dlq, clock)
     return read_envelopes(spark, out)
+
+
+def log_records(log: DataFrame, spec: FeedSpec = PROGRESS) -> DataFrame:
+    """Lines of a log (``polled_at``, ``progress``) as topic records, every line a record of its own."""
+    return log.select(
+        F.lit(spec.topic).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.col("polled_at").alias("arrival_ts"),
+        F.col("progress").cast("binary").alias("value"),
+    )
+
+
+def progress_feed_ingest(spark: SparkSession, base: str, clock: Clock = REPLAY_CLOCK) -> DataFrame:
+    """The progress log ingested like any feed, from its declaration alone; returns its envelopes."""
+    out, dlq = _replay_folders(spark, "progress-feed")
+    records = {PROGRESS.label: log_records(spark.read.parquet(topic_path(base, PROGRESS)))}
+    run_batch_ingest(records, out, dlq, clock, specs={PROGRESS.label: PROGRESS})
+    return read_envelopes(spark, out)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from feedline.operators import progress
 from feedline.operators.progress import METRIC_COLUMNS
+from feedline.plans.batch_queries import watermark_late_rows
 from feedline.session import new_work_dir
+from feedline.spec import FEEDS
 
 
 PUBLISHED = ("run_id", "batch_id", "metric_name")
@@ -37,6 +39,16 @@ def late_rows_dropped_count(spark: SparkSession, base: str) -> DataFrame:
     return progress.watermark_drops(read_progress_log(spark, base))
 
 
+def watermark_drops_by_feed(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed of the unified stream: batches, rows its watermark dropped by the stream's own progress, and late rows."""
+    log = spark.read.parquet(f"{base.rstrip('/')}/unified_progress.parquet").select("app_name", "polled_at", "progress")
+    feeds = spark.createDataFrame([(spec.label, spec.topic) for spec in FEEDS.values()], "feed string, topic string")
+    late = watermark_late_rows(spark, base).groupBy("feed").agg(F.count_if("late").alias("late_rows"))
+    found = feeds.join(progress.watermark_drops_by_topic(log), "topic", "left").join(late, "feed", "left")
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("batches", "dropped_rows", "late_rows")]
+    return found.select("feed", *counts)
+
+
 def publish_metrics(metrics: DataFrame, table_path: str) -> None:
     """Append the metric rows that the metrics table does not hold yet.
 

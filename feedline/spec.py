@@ -143,6 +143,25 @@ SOCIAL = FeedSpec(
     keep_original="source",
 )
 
+#: The progress log of streams, read as a feed.  It is not one of the captured topics in FEEDS.
+PROGRESS = FeedSpec(
+    label="progress",
+    topic="query_progress",
+    schema=T.StructType(
+        [
+            _s("timestamp", T.TimestampType()),
+            _s("runId", T.StringType()),
+            _s("batchId", T.IntegerType()),
+            _s("name", T.StringType()),
+            _s("numInputRows", T.IntegerType()),
+            _s("inputRowsPerSecond", T.DoubleType()),
+        ]
+    ),
+    required=("timestamp", "runId", "batchId"),
+    key=("runId", "batchId"),
+    defaults={"inputRowsPerSecond": 0.0},
+)
+
 FEEDS: dict[str, FeedSpec] = {spec.label: spec for spec in (WEB, SALES, SOCIAL)}
 
 
