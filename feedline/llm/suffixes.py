@@ -10,7 +10,9 @@ holds the neighbouring windows with a common anchor.  Equal windows have equal
 anchors, so segments that could share a window meet under one key.
 
 Anchor hashes are exchanged first.  Only segments whose anchor occurs in
-another document travel with their text.  Where they meet, bucket-pointer
+another document travel with their text.  An anchor with very many segments,
+a common string in unlike contexts, would bring them all to one task; each of
+its windows travels alone instead, under a key of its own.  Where segments meet, bucket-pointer
 refinement groups equal windows: buckets of 8-byte grams are refined by the
 bucket numbers of later offsets, and each result is used again for strings
 twice as long.
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.batches import blocks, utf8
+from feedline.llm.tables import stored
 
 GRAM = 16
 BASE = 0x9E3779B97F4A7C15
@@ -36,8 +39,13 @@ BLOCK = 1 << 25
 #: Anchors keep 48 bits of their hash, above 16 zero bits that pack well: unlike anchors with equal bits only send
 #: a few segments in vain.
 UNUSED_BITS = 16
-ANCHORS = "anchor bigint, doc_id bigint, known bigint"
-#: ``stop`` is set where there is no ``segment``.
+#: Segments that may meet under one anchor; more are spread by window.
+CROWD = 10_000
+#: Segments and windows that one task remembers to settle repeats at once.
+REMEMBERED = 1 << 21
+ANCHORS = "anchor bigint, doc_id bigint, known bigint, n bigint"
+#: ``stop`` alone is set for text that is settled.  Windows that travel alone have a negative ``anchor`` and a digest
+#: as ``segment``; they repeat without a gap from ``start`` to ``stop``.
 MEETING = "anchor int, doc_id bigint, start bigint, stop bigint, segment binary"
 SPANS = "doc_id bigint, start bigint, stop bigint"
 
@@ -64,15 +72,30 @@ def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, start and end of the segments of a text; none if it is shorter than ``length``."""
+    """Anchor hash, start and end of the segments of a text; none if it is shorter than ``length``.
+
+    Neighbours with equal anchors, as in a long run of one character, are one segment.
+    """
     if len(text) < length:
         none = np.zeros(0, np.int64)
         return none, none, none
     hashes = gram_hashes(np.frombuffer(text, np.uint8))
     at = anchors(hashes, length - GRAM + 1)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
+    found = hashes[at[first]]
+    new = np.r_[True, found[1:] != found[:-1]]
+    first, found = first[new], found[new]
     last = np.r_[first[1:], len(at)] - 1
-    return (hashes[at[first]] << np.uint64(UNUSED_BITS)).view(np.int64), first, last + length
+    return (found << np.uint64(UNUSED_BITS)).view(np.int64), first, last + length
+
+
+def anchor_counts(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct anchor hashes of a text and their numbers of segments; a long segment counts as several."""
+    anchor, start, stop = segments(text, length)
+    found, counts = np.unique(anchor, return_counts=True)
+    long = np.flatnonzero(stop - start > 2 * length)
+    np.add.at(counts, np.searchsorted(found, anchor[long]), (stop - start)[long] // length)
+    return found, counts
 
 
 def short(anchors: np.ndarray) -> np.ndarray:
@@ -98,60 +121,85 @@ def _ask(length: int):
 
     ``known`` is 0 where other blocks must tell whether the anchor recurs.  In a
     block with several documents of one anchor, the first asks on behalf of
-    all; each also gets a row with its own non-zero ``known``.
+    all; each also gets a row with its own non-zero ``known``.  ``n`` counts
+    the document's segments.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1, BLOCK):
             found = [
-                (np.unique(segments(utf8(text), length)[0]), doc_id.as_py())
+                (*anchor_counts(utf8(text), length), doc_id.as_py())
                 for doc_id, text in zip(*batch.columns, strict=True)
                 if doc_id.is_valid
             ]
             if not found:
                 continue
-            anchor = np.concatenate([a for a, _ in found])
-            doc = np.repeat(np.array([d for _, d in found], np.int64), [len(a) for a, _ in found])
+            anchor, n = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+            doc = np.repeat(np.array([d for *_, d in found], np.int64), [len(a) for a, *_ in found])
             order = np.argsort(anchor, kind="stable")
             same = np.diff(anchor[order]) == 0
             asks = np.sort(order[~np.r_[False, same][: len(order)]])  # in order of documents, which packs better
             shared = order[(np.r_[False, same] | np.r_[same, False])[: len(order)]]
             rows = np.r_[asks, shared]
             known = np.r_[np.zeros(len(asks), np.int64), doc[shared] | np.int64(1 << 62)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor[rows], doc[rows], known)], ["anchor", "doc_id", "known"])
+            columns = [pa.array(c) for c in (anchor[rows], doc[rows], known, n[rows])]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "known", "n"])
 
     return run
 
 
 def _send(length: int):
-    """Segments with a listed anchor; those that repeat from a smaller id in the same block are settled at once."""
+    """Segments with a listed anchor, or their windows if it is listed as its complement.
+
+    Those that repeat from a smaller id in the same block are settled at once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1, BLOCK):
             seen: dict[bytes, int] = {}
             ids, listed = batch.column(0).to_pylist(), batch.column(2)
-            rows: list[tuple] = []
+            rows: list[list] = []
             for row in sorted((r for r in range(len(ids)) if listed[r].is_valid), key=ids.__getitem__):
                 text, doc_id = utf8(batch.column(1)[row]), ids[row]
                 settled: list[list[int]] = []
+                alone: dict[bytes, list] = {}  # the last row of each window sent alone
                 found = segments(text, length)
-                keys = short(found[0])
-                recurs = np.isin(keys, listed[row].values.to_numpy())
-                for anchor, start, stop in zip(*(x[recurs].tolist() for x in (keys, *found[1:])), strict=True):
+                keys, wanted = short(found[0]), listed[row].values.to_numpy()
+                crowded = np.isin(keys, ~wanted[wanted < 0])
+                recurs = crowded | np.isin(keys, wanted)
+                for anchor, start, stop, spread in zip(*(x[recurs].tolist() for x in (keys, *found[1:], crowded)), strict=True):
                     segment = text[start:stop]
-                    if seen.setdefault(segment, doc_id) == doc_id:
-                        rows.append((anchor, doc_id, start, 0, segment))
-                    elif settled and start <= settled[-1][1]:
-                        settled[-1][1] = stop
+                    if seen.setdefault(segment, doc_id) != doc_id:
+                        settle(settled, start, stop)
+                    elif not spread:
+                        rows.append([anchor, doc_id, start, 0, segment])
                     else:
-                        settled.append([start, stop])
-                rows += [(doc_id % (1 << 31), doc_id, start, stop, None) for start, stop in settled]
-                if len(rows) > 100_000:
-                    yield sent(rows)
-                    rows = []
+                        for at in range(start, stop - length + 1):
+                            window = text[at : at + length]
+                            if seen.setdefault(window, doc_id) != doc_id:
+                                settle(settled, at, at + length)
+                            elif window in alone and at <= alone[window][3]:
+                                alone[window][3] = at + length
+                            else:
+                                digest = hashlib.blake2b(window, digest_size=16).digest()
+                                key = ~(int.from_bytes(digest[:4]) >> 1)
+                                alone[window] = [key, doc_id, at, at + length, digest]
+                                rows.append(alone[window])
+                    if len(rows) > 100_000:
+                        yield sent(rows)
+                        rows, alone = [], {}
+                    if len(seen) > REMEMBERED:
+                        seen = {}
+                rows += [[doc_id % (1 << 31), doc_id, start, stop, None] for start, stop in settled]
             yield sent(rows)
 
-    def sent(rows: list[tuple]) -> pa.RecordBatch:
+    def settle(settled: list[list[int]], start: int, stop: int) -> None:
+        if settled and start <= settled[-1][1]:
+            settled[-1][1] = stop
+        else:
+            settled.append([start, stop])
+
+    def sent(rows: list[list]) -> pa.RecordBatch:
         columns = list(zip(*rows, strict=True)) or [[]] * 5
         kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         return pa.RecordBatch.from_arrays(
@@ -162,7 +210,7 @@ def _send(length: int):
 
 
 def _meet(length: int):
-    """Spans to remove, from segments sorted by anchor."""
+    """Spans to remove, from segments sorted by anchor and document."""
 
     def repeated(table: pa.Table) -> pa.RecordBatch:
         table = table.combine_chunks()
@@ -189,9 +237,29 @@ def _meet(length: int):
             found.append((doc[rows][row[at]], start[rows][row[at]] + inside[at], start[rows][row[at]] + inside[to] + length))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["doc_id", "start", "stop"])
 
+    def later(batch: pa.RecordBatch, smallest: dict[bytes, int], before: int) -> pa.RecordBatch:
+        """Spans of windows that travelled alone, but for those of the first document with each."""
+        gone = []
+        for row, (key, doc, window) in enumerate(zip(*(batch.column(i).to_pylist() for i in (0, 1, 4)), strict=True)):
+            if key != before:
+                smallest.clear()
+                before = key
+            if smallest.setdefault(window, doc) != doc:
+                gone.append(row)
+        return batch.select(["doc_id", "start", "stop"]).take(pa.array(gone, pa.int64()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
+        smallest: dict[bytes, int] = {}
+        before = 0
         for batch in batches:
+            alone = int(np.searchsorted(batch.column(0).to_numpy(), 0))
+            if alone:
+                yield later(batch.slice(0, alone), smallest, before)
+                before = batch.column(0)[alone - 1].as_py()
+                batch = batch.slice(alone)
+            if not batch.num_rows:
+                continue
             keys = batch.column(0).to_numpy()
             last = int(np.searchsorted(keys, keys[-1]))  # the last anchor may go on in the next batch
             if last or (held and held[-1].column(0)[-1].as_py() != keys[0]):
@@ -224,16 +292,25 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` of byte ranges to remove from ``texts`` (doc_id, text); ranges may overlap."""
+def meeting_segments(texts: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
+    """Segments and windows of ``texts`` (doc_id, text) that may repeat, with the ``anchor`` under which they meet."""
     asked = texts.mapInArrow(_ask(length), ANCHORS)
     rows = F.count("*").over(Window.partitionBy("anchor", "known"))
-    recurring = asked.withColumn("_rows", rows).where((F.col("known") != 0) | (F.col("_rows") > 1))
     key = F.pmod(F.shiftright("anchor", UNUSED_BITS), F.lit(1 << 31)).cast("int")  # as short() does
-    listed = recurring.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list(key).alias("_anchors"))
+    recurring = asked.withColumn("_rows", rows).where((F.col("known") != 0) | (F.col("_rows") > 1))
+    recurring = stored(recurring.select("doc_id", key.alias("key"), "n"), "repeat-anchors")
+    crowded = stored(recurring.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") > crowd).select("key"), "repeat-crowds")
+    marked = recurring.join(crowded.withColumn("_crowded", F.lit(True)), "key", "left")
+    listed = marked.groupBy(F.col("doc_id").alias("_doc")).agg(
+        F.collect_list(F.when(F.col("_crowded"), F.bitwise_not("key")).otherwise(F.col("key"))).alias("_anchors")
+    )
     # A left join, like the one that cuts the texts, so that both use one shuffle of the texts.
-    sent = with_lists(texts, listed).mapInArrow(_send(length), MEETING)
-    met = sent.repartition("anchor").sortWithinPartitions("anchor")
+    return with_lists(texts, listed).mapInArrow(_send(length), MEETING)
+
+
+def repeated_spans(texts: DataFrame, length: int, crowd: int = CROWD) -> DataFrame:
+    """``doc_id``, ``start`` and ``stop`` of byte ranges to remove from ``texts`` (doc_id, text); ranges may overlap."""
+    met = meeting_segments(texts, length, crowd).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     return met.mapInArrow(_meet(length), SPANS)
 
 
@@ -242,7 +319,7 @@ def with_lists(texts: DataFrame, lists: DataFrame) -> DataFrame:
     return texts.join(lists, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
 
 
-def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
+def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50, crowd: int = CROWD) -> DataFrame:
     """Per document its size, the bytes and runs removed, and the SHA-256 of what is left.
 
     NULL and empty texts have no bytes.  A document never loses text to
@@ -250,7 +327,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows that share an id must share their text.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    spans = repeated_spans(texts, length).groupBy(F.col("doc_id").alias("_doc")).agg(
+    spans = repeated_spans(texts, length, crowd).groupBy(F.col("doc_id").alias("_doc")).agg(
         F.collect_list(F.struct("start", "stop")).alias("_spans")
     )
     return with_lists(texts, spans).mapInArrow(

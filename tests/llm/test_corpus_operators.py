@@ -112,9 +112,9 @@ def test_contamination(spark, docs, empty):
     assert winnow.contamination(empty, empty.withColumn("item_id", F.col("doc_id"))).count() == 0
 
 
-def test_repeated_text(docs, empty):
-    got, seen = by_id(suffixes.without_repeats(docs)), set()
-    for i, text in enumerate(TEXTS):
+def check_repeats(got, texts):
+    seen = set()
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         windows = [data[at : at + 50] for at in range(len(data) - 49)]
         gone = {b for at, w in enumerate(windows) if w in seen for b in range(at, at + 50)}
@@ -122,9 +122,31 @@ def test_repeated_text(docs, empty):
         runs = sum(b - 1 not in gone for b in gone)
         left = hashlib.sha256(bytes(c for b, c in enumerate(data) if b not in gone)).hexdigest()
         assert tuple(got[i]) == (i, len(data), len(gone), runs, left)
+
+
+def test_repeated_text(docs, empty):
+    check_repeats(by_id(suffixes.without_repeats(docs)), TEXTS)
     assert suffixes.without_repeats(empty).count() == 0
 
 
+def test_repeated_text_spreads_a_common_string(spark):
+    rng = np.random.default_rng(4)
+
+    def noise(n):
+        return "".join(map(chr, rng.integers(97, 123, n)))
+
+    texts = [noise(60) + "-" * 20 + noise(60) for _ in range(300)]
+    texts += [noise(9) + texts[i][20:120] + noise(9) for i in range(0, 300, 7)] + ["-" * 300, noise(5) + "-" * 400, "-=" * 90, "x" + "-=" * 99]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    check_repeats(by_id(suffixes.without_repeats(frame, crowd=20)), texts)
+    largest = suffixes.meeting_segments(frame, 50, crowd=20).where("segment IS NOT NULL").groupBy("anchor").count().agg(F.max("count"))
+    assert largest.first()[0] <= 20
+
+
+def test_a_run_of_one_character_is_one_segment():
+    assert len(suffixes.segments(b"-" * 1000, 50)[0]) == 1
+
+
 def test_token_shards(spark, docs, empty, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokens.write_shards(docs, f"{scratch}/shards", path, end_id=2)
