@@ -14,17 +14,37 @@ from feedline.plans.feeds import clean_feed
 from feedline.spec import SALES, SOCIAL, WEB
 
 
+#: Longest pause within a visit.
+PAUSE = 30 * 60 * 1_000_000
+
+
 def web_visits(spark: SparkSession, base: str) -> DataFrame:
-    """Visits per web session, separated by more than 30 minutes without a hit: times, hits, pages, entry and exit page."""
-    hits = clean_feed(spark, base, WEB).where(F.col("session_id").isNotNull())
-    return hits.groupBy("session_id", F.session_window("timestamp", "30 minutes")).agg(
-        F.min("timestamp").alias("visit_start"),
-        F.max("timestamp").alias("visit_end"),
-        F.count("*").alias("hits"),
-        F.size(F.collect_set("url")).cast("long").alias("pages"),
-        F.min_by("url", "timestamp").alias("entry_url"),
-        F.max_by("url", "timestamp").alias("exit_url"),
-    ).drop("session_window")
+    """Visits per web session, separated by more than 30 minutes without a hit: times, hits, pages, entry and exit page.
+
+    Hits of one half-hour slot always share a visit.  Slots are put in order
+    per session, so a busy session has a row per half hour there, not per hit.
+    """
+    hits = clean_feed(spark, base, WEB).where(F.col("session_id").isNotNull() & F.col("timestamp").isNotNull())
+    slot = F.floor(F.unix_micros("timestamp") / F.lit(PAUSE)).alias("slot")
+    seen = hits.groupBy("session_id", slot, "url").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count("*").alias("n")
+    )
+    # Reading ``n`` here too lets Spark use one shuffle of ``seen`` for both sides of the join.
+    slots = seen.groupBy("session_id", "slot").agg(F.min("first").alias("from"), F.max("last").alias("to"), F.sum("n").alias("n")).where("n > 0")
+    order = Window.partitionBy("session_id").orderBy("slot")
+    pause = F.unix_micros("from") - F.unix_micros(F.lag("to").over(order))
+    starts = slots.withColumn("start", F.when(F.coalesce(pause > PAUSE, F.lit(True)), F.col("from")))
+    visits = starts.select("session_id", "slot", F.last("start", ignorenulls=True).over(order).alias("visit_start"))
+    pages = seen.join(visits, ["session_id", "slot"], "left").groupBy("session_id", "visit_start", "url").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n")
+    )
+    return pages.groupBy("session_id", "visit_start").agg(
+        F.max("last").alias("visit_end"),
+        F.sum("n").alias("hits"),
+        F.count("*").alias("pages"),
+        F.min_by("url", F.struct("first", "url")).alias("entry_url"),
+        F.max_by("url", F.struct("last", "url")).alias("exit_url"),
+    )
 
 
 def purchase_post_attribution(spark: SparkSession, base: str) -> DataFrame:

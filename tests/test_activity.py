@@ -38,6 +38,11 @@ def test_visits(spark, base):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_visits_hold_no_list_of_urls(spark, data_dir):
+    plan = aq.web_visits(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().toString()
+    assert "collect_set" not in plan and "session_window" not in plan
+
+
 def test_sales_after_posts(spark, base):
     posts = defaultdict(list)
     for row in brute.clean(base, "social").values():
