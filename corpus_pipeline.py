@@ -25,9 +25,13 @@ def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents whose language cannot be told: those without any letter."""
+    """Drop documents whose language cannot be told: those without any letter, or without an n-gram of a known language.
+
+    All documents with letters stay if there is no known language to compare them with.
+    """
     found = langid.languages(docs, ~held_out())
-    return found.where(F.col("_lang.lang") != langid.UNKNOWN).drop("_lang")
+    told = (F.col("_lang.score") > 0) | (F.col("_lang.lang") == langid.UNKNOWN)
+    return found.where(F.col("text").rlike(r"\p{L}") & told).drop("_lang")
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
