@@ -19,9 +19,14 @@ from feedline.llm.tables import stored
 from feedline.session import new_work_dir
 
 
-def without(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """``docs`` but for the listed ``doc_id`` values; the list is stored, so Spark knows whether it is small."""
-    return docs.join(stored(ids.select("doc_id"), name), "doc_id", "left_anti").select(docs.columns)
+def with_rows(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` stored with a number of its own for every row, ``_row``: ids can be missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
+def without(rows: DataFrame, gone: DataFrame, name: str) -> DataFrame:
+    """``rows`` but for the listed ``_row`` values; the list is stored, so Spark knows whether it is small."""
+    return rows.join(stored(gone.select("_row"), name), "_row", "left_anti").drop("_row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -35,15 +40,20 @@ def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_groups(docs, shingle=4, max_bits=4)
-    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")), "near-duplicates")
+    """Keep the document with the smallest id of every near-duplicate group, one without an id only if none has one."""
+    rows = with_rows(docs, "near-duplicate-rows")
+    found = simhash.near_groups(rows, doc_id="_row", shingle=4, max_bits=4).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = stored(found.join(rows.select("_row", "doc_id"), "_row"), "near-duplicate-groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = groups.groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return without(rows, groups.join(first, "_row", "left_anti"), "near-duplicates")
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that contain ten words in a row of a benchmark item."""
-    found = winnow.contamination(docs, table(spark, base, "benchmark"))
-    return without(docs, found.where(F.col("n_hit") > 0), "contaminated")
+    rows = with_rows(docs, "contamination-rows")
+    found = winnow.contamination(rows, table(spark, base, "benchmark"), doc_id="_row")
+    return without(rows, found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_row")), "contaminated")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
