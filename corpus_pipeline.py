@@ -50,9 +50,9 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> D
 
 
 def decontaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that contain ten words in a row of a benchmark item."""
+    """Drop documents that contain ten words in a row of a benchmark item; shorter items are too common to tell."""
     rows = with_rows(docs, "contamination-rows")
-    found = winnow.contamination(rows, table(spark, base, "benchmark"), doc_id="_row")
+    found = winnow.contamination(rows, table(spark, base, "benchmark"), doc_id="_row", window=10, least=10)
     return without(rows, found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias("_row")), "contaminated")
 
 

@@ -79,14 +79,14 @@ def _prints(words: np.ndarray, length: int, k: int) -> np.ndarray:
     return window_fingerprints(gram_hashes(words, k), length - k + 1)
 
 
-def item_windows(items: DataFrame, item_id: str, text: str, window: int, k: int) -> DataFrame:
-    """Distinct (``words``, ``length``, ``print``, ``item_id``) over all items."""
+def item_windows(items: DataFrame, item_id: str, text: str, window: int, k: int, least: int = 1) -> DataFrame:
+    """Distinct (``words``, ``length``, ``print``, ``item_id``) over all items of at least ``least`` words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for item, value in zip(batch.column(0), batch.column(1), strict=True):
                 words = words_of(value)
-                if not words:
+                if len(words) < least:
                     continue
                 n = min(window, len(words))
                 hashes = word_hashes(b" ".join(words), np.array([len(w) for w in words]))
@@ -178,17 +178,18 @@ def contamination(
     item_text: str = "text",
     window: int = 10,
     k: int = 5,
+    least: int = 1,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` and ``item_ids``.
 
     ``n_hit`` counts the words inside any occurrence of an item's window and
     ``item_ids`` (sorted as strings) names the items those windows come from.
-    NULL and empty texts have no words and no hits; items without words match
-    nothing.  Rows that share a ``doc_id`` are told apart; items that share an
+    NULL and empty texts have no words and no hits; items of fewer than
+    ``least`` words match nothing.  Rows that share a ``doc_id`` are told apart; items that share an
     ``item_id`` count as one item, and those without one count as hits but
     are not named.
     """
-    windows = stored(item_windows(items, item_id, item_text, window, k), "winnow-items")
+    windows = stored(item_windows(items, item_id, item_text, window, k, least), "winnow-items")
     lengths = [r.length for r in windows.select("length").distinct().collect()]  # at most `window` values
     find = _suspects(_filter_of(windows, FILTER_BITS), lengths, k)
     kind = docs.select(doc_id).schema[0].dataType.simpleString()

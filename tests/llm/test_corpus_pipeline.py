@@ -30,3 +30,10 @@ def test_rows_are_removed_whatever_their_ids(spark, scratch):
     rows = [(None, "one text", None), (5, "one text", None), (4, "one text", "xx"), (4, "one text", "xx"), (4, "other words", None)]
     left = corpus_pipeline.one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), scratch)
     assert sorted(map(tuple, left.collect())) == [(4, "one text", "xx"), (4, "other words", None)]
+
+
+def test_short_benchmark_items_remove_nothing(spark, scratch):
+    ten = " ".join(f"word{i}" for i in range(10))
+    spark.createDataFrame([(1, "yes"), (2, ten)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "yes, of course", None), (2, f"see {ten}", None)], SCHEMA)
+    assert kept(corpus_pipeline.decontaminated(spark, docs, scratch)) == ["yes, of course"]
