@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.llm import exact, grades, langid, mixing, simhash, suffixes, tokens, urls, warc, winnow
+from feedline.llm import exact, grades, langid, mixing, negatives, packing, simhash, suffixes, tokens, urls, warc, whitening, winnow
 from feedline.llm.tables import stored
+from feedline.llm.vectors import of_common_length, on_grid
 from feedline.session import new_work_dir
 
 
@@ -86,6 +87,12 @@ def token_shards(spark: SparkSession, base: str) -> DataFrame:
     return tokens.read_documents(spark.read.parquet(path))
 
 
+def packed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's token ids in pieces of at most 2048, and the place of each piece in a packed sequence."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packed_documents(table(spark, base, "documents"), tokenizer, end_id=0)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """A third of all documents, by checksum of their id; rows without an id are not held out."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -135,3 +142,45 @@ def document_grades(spark: SparkSession, base: str) -> DataFrame:
 def repeated_text(spark: SparkSession, base: str) -> DataFrame:
     """Bytes of every document that repeat 50-byte strings of earlier documents, and what is left without them."""
     return suffixes.without_repeats(table(spark, base, "documents"), length=50)
+
+
+def whitened_embeddings(spark: SparkSession, base: str, most: int = 16) -> DataFrame:
+    """The first ``most`` whitened components of every embedding, one row per vector and component.
+
+    Entries are cut to a grid of 1/64.  Repeated vectors count once in the fit.
+    """
+    grid = on_grid(F.col("embedding"), 64, 1_000_000)
+    rows = stored(table(spark, base, "embeddings").select("vec_id", grid.alias("x")).where("x IS NOT NULL"), "grid-vectors")
+    rows = of_common_length(rows, "x")
+    distinct = stored(rows.select("x").distinct(), "distinct-vectors")
+    model = whitening.fit(distinct, most)
+    schema = (
+        "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    )
+    if model is None:
+        return spark.createDataFrame([], schema)
+    found = whitening.whitened(rows, "x", model)
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    return found.select("vec_id", "_white.deviation", F.posexplode("_white.entries").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for a fiftieth of all embeddings: rows of other labels nearly as similar as their own label's nearest.
+
+    A seventh of the rows get the next label first, so that some near rows are of another kind.
+    """
+    label = F.col("label").cast("long")
+    moved = F.when(F.col("vec_id") % 7 == 0, (label + 1) % 10).otherwise(label)
+    rows = table(spark, base, "embeddings").select(
+        F.col("vec_id").cast("long").alias("id"), moved.alias("label"), on_grid(F.col("embedding"), 256).alias("vector")
+    )
+    usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
+    return negatives.hard_negatives(of_common_length(usable, "vector").withColumn("anchor", F.col("id") % 50 == 0), "anchor")

@@ -17,68 +17,99 @@ and Spark writes them to any store, part by part.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedline.llm.batches import blocks, utf8
+from feedline.llm.batches import blocks
 from feedline.llm.tables import offsets_of, stored
 
 #: Ids per shard; a longer document has a shard of its own.
 SHARD = 1 << 20
 #: Bits per counted block of a plane.
 COUNTED = 512
-#: Words whose ids a worker remembers.
+#: Bytes of text encoded at once: words repeat inside a block, so large blocks look up fewer of them.
+BLOCK = 1 << 23
+#: Pieces whose ids a worker remembers.
 REMEMBERED = 1_500_000
-#: Most words are ASCII letters with some punctuation behind them.
-PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?$&*%#|]*)")
+#: Kinds of bytes.  A word of ASCII letters, digits and signs falls into runs of one kind, and every digit stands alone.
+SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
 
 SHARDS = "part int, shard int, n bigint, planes array<binary>, ones array<binary>, doc_ids array<bigint>, lengths array<bigint>"
 
 
+def _kinds(apart: str) -> np.ndarray:
+    """Kind of every byte; words with a byte of ``apart``, a control character or any byte beyond ASCII are never cut."""
+    kinds = np.full(256, OTHER, np.uint8)
+    for byte in range(0x21, 0x7F):
+        char = chr(byte)
+        kinds[byte] = LETTER if char.isalpha() else DIGIT if char.isdigit() else OTHER if char in apart else SIGN
+    kinds[list(b" \t\n\v\f\r")] = SPACE
+    return kinds
+
+
 class WordEncoder:
-    """Encodes texts word by word and remembers the words' ids.
+    """Encodes texts piece by piece and remembers the pieces' ids.
 
-    Right for tokenizers that drop white space and never join text across it,
-    so that the ids of a text are those of its words one after another.
+    A piece is a word with the white space behind it, or a part of a plain
+    ASCII word where the tokenizer is known to cut it.  Right for tokenizers
+    that drop white space and never join text across it, so that the ids of a
+    text are those of its pieces one after another.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        # Whether such a word is simply lowered and split before its punctuation, so that the model can take both parts as they are.
-        made = self.tokenizer.normalizer.normalize_str("Word,;") if self.tokenizer.normalizer else ""
+        made = self.tokenizer.normalizer.normalize_str("Word,;12") if self.tokenizer.normalizer else ""
         cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(made) if made and self.tokenizer.pre_tokenizer else []
-        self.plain = [piece for piece, _ in cut] == ["word", ",;"]
+        self.cuts = [piece for piece, _ in cut] == ["word", ",;", "1", "2"]
+        # An apostrophe can begin a piece of its own, and special tokens are found before anything is cut.
+        special = "".join(t.content[:1] for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.kinds = _kinds("'" + special)
+        self.signs = "".join(chr(b) for b in np.flatnonzero(self.kinds == SIGN))
+        # How the model sees the letters of Latin-1 and Latin Extended-A inside a word.
+        self.letters: dict[int, str] = {}
+        for code in range(0x180) if self.cuts else ():
+            if chr(code).isalpha():
+                seen = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(f"a{chr(code)}b"))
+                if len(seen) == 1:
+                    self.letters[code] = seen[0][0][1:-1]
+        self.alphabet = frozenset(map(chr, self.letters))
         self.forget()
 
+    def parts(self, word: str) -> tuple[str, ...] | None:
+        """A word as the model takes it, if it is plain letters, signs or a digit, or letters and then signs."""
+        body = word.rstrip(self.signs)
+        if self.alphabet.issuperset(body):
+            return body.translate(self.letters), word[len(body) :]
+        return (word,) if self.cuts and len(word) == 1 and word.isascii() and word.isdigit() else None
+
     def forget(self) -> None:
         self.places: dict[bytes, int] = {}
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def learn(self, words: list[bytes]) -> None:
-        """Adds the ids of new words."""
+    def learn(self, pieces: list[bytes]) -> None:
+        """Adds the ids of new pieces."""
         model, ids, counts, other = self.tokenizer.model.tokenize, [], [], []
-        for word in words:
-            parts = PLAIN.fullmatch(word) if self.plain else None
+        for piece in pieces:
+            parts = self.parts(piece.decode("utf-8", "replace").strip(" \t\n\v\f\r"))
             if parts is None:
-                other.append(word)
+                other.append(piece)
                 continue
-            before = len(ids)
-            ids += [t.id for t in model(parts[1].lower().decode())]
-            if parts[2]:
-                ids += [t.id for t in model(parts[2].decode())]
-            counts.append(len(ids) - before)
-            self.places[word] = len(self.places)
+            found = [t.id for part in parts if part for t in model(part)]
+            ids += found
+            counts.append(len(found))
+            self.places[piece] = len(self.places)
         learned = [np.array(ids, np.uint32)]
         for at in range(0, len(other), 1000):  # many words as one text; offsets tell whose the ids are
             some = [w.decode("utf-8", "replace") for w in other[at : at + 1000]]
@@ -88,23 +119,52 @@ class WordEncoder:
             counts += np.bincount(np.searchsorted(first, begins, side="right") - 1, minlength=len(some))[: len(some)].tolist()
             learned.append(np.array(found.ids, np.uint32))
         self.places.update(zip(other, range(len(self.places), len(self.places) + len(other)), strict=True))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts, dtype=np.int64)])
         self.ids = np.concatenate([self.ids, *learned])
 
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, each closed by ``end_id``, and the number of ids per text."""
-        split = [t.split() for t in texts]
-        words = [w for s in split for w in s]
+    def cut(self, text: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Where the pieces of ``text`` begin; ``rows`` are the beginnings of its rows."""
+        kinds = self.kinds[text]
+        begins = np.empty(len(text), bool)
+        begins[0] = True
+        begins[1:] = (kinds[1:] != SPACE) & ((kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT))
+        begins[rows] = True
+        at = np.flatnonzero(begins)
+        words = (kinds[at] == SPACE) | (kinds[at - 1] == SPACE)
+        words[np.searchsorted(at, rows)] = True
+        if not self.cuts:
+            return at[words]
+        starts = at[words]
+        whole = np.zeros(len(starts), bool)
+        whole[np.searchsorted(starts, np.flatnonzero(kinds == OTHER), side="right") - 1] = True
+        return at[words | ~whole[np.cumsum(words) - 1]]
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each closed by ``end_id``, and the number of ids per text; NULL counts as empty."""
+        joined = pc.fill_null(texts, "").cast(pa.large_string())
+        bounds = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1]
+        text = np.frombuffer(joined.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+        bounds = bounds - bounds[0]
+        if not len(text):
+            return np.full(len(texts), end_id, np.uint32), np.ones(len(texts), np.int64)
+        at = self.cut(text, np.unique(bounds[:-1][bounds[:-1] < len(text)]))
+        offsets = np.append(at, len(text))
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(text)]).dictionary_encode()
+        known = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.places) > REMEMBERED:
             self.forget()
-        new = list(set(words).difference(self.places))
-        if new:
+        place = np.fromiter(map(self.places.get, known, itertools.repeat(-1)), np.int64, len(known))
+        missing = np.flatnonzero(place < 0)
+        if len(missing):
+            new = [known[i] for i in missing.tolist()]
             self.learn(new)
-        at = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
-        begins, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
+            place[missing] = np.fromiter(map(self.places.__getitem__, new), np.int64, len(new))
+        begins, sizes = self.starts[place], self.starts[place + 1] - self.starts[place]
+        index = pieces.indices.to_numpy()
+        sizes = sizes[index]
         upto = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(upto[-1]) + np.repeat(begins - upto[:-1], sizes)]
-        ends = upto[np.cumsum([len(s) for s in split])]
+        ids = self.ids[np.arange(upto[-1]) + np.repeat(begins[index] - upto[:-1], sizes)]
+        ends = upto[np.searchsorted(at, bounds[1:])]
         return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
 
 
@@ -118,13 +178,14 @@ def build(ids: np.ndarray, bits: int) -> tuple[list[bytes], list[bytes]]:
     """Bit planes, highest first, and per plane the ones before every counted block."""
     planes, ones = [], []
     for bit in range(bits - 1, -1, -1):
-        set_here = (ids >> ids.dtype.type(bit) & ids.dtype.type(1)).astype(bool)
+        set_here = (ids & ids.dtype.type(1 << bit)) != 0
         packed = np.packbits(set_here)
         planes.append(packed.tobytes())
         padded = np.concatenate([packed, np.zeros(-len(packed) % (COUNTED // 8), np.uint8)])
         per_block = np.bitwise_count(padded.view(np.uint64)).reshape(-1, COUNTED // 64).sum(axis=1, dtype=np.uint32)
         ones.append(np.concatenate([[0], np.cumsum(per_block)]).astype("<u4").tobytes())
-        ids = np.concatenate([ids[~set_here], ids[set_here]])
+        # Taking by position is much faster than by a mask of random bits.
+        ids = np.concatenate([ids.take(np.flatnonzero(~set_here)), ids.take(np.flatnonzero(set_here))])
     return planes, ones
 
 
@@ -136,8 +197,8 @@ def restore(planes: list[bytes], n: int) -> np.ndarray:
         set_here = np.unpackbits(np.frombuffer(planes[level], np.uint8), count=n).astype(bool)
         zeros = n - int(np.count_nonzero(set_here))
         before = np.empty(n, kind)
-        before[~set_here] = ids[:zeros]
-        before[set_here] = ids[zeros:] | kind(1 << (len(planes) - 1 - level))
+        before[np.flatnonzero(~set_here)] = ids[:zeros]
+        before[np.flatnonzero(set_here)] = ids[zeros:] | kind(1 << (len(planes) - 1 - level))
         ids = before
     return ids
 
@@ -219,13 +280,18 @@ def _shards(tokenizer: str, end_id: int):
         encoder = word_encoder(tokenizer)
         bits = max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id).bit_length()
         held, size, number = [], 0, 0
-        for batch in blocks(batches, 1, SHARD // 2):
-            ids, lengths = encoder.encode([utf8(t) for t in batch.column(1)], end_id)
-            if held and size + len(ids) > SHARD:
-                yield shard(number, held, bits)
-                held, size, number = [], 0, number + 1
-            held.append((batch.column(0).to_pylist(), ids, lengths))
-            size += len(ids)
+        for batch in blocks(batches, 1, BLOCK):
+            ids, lengths = encoder.encode(batch.column(1), end_id)
+            docs, upto, at = batch.column(0).to_pylist(), np.concatenate([[0], np.cumsum(lengths)]), 0
+            while at < len(docs):
+                end = int(np.searchsorted(upto, upto[at] + SHARD - size, side="right")) - 1
+                if end <= at and held:
+                    yield shard(number, held, bits)
+                    held, size, number = [], 0, number + 1
+                    continue
+                end = max(end, at + 1)
+                held.append((docs[at:end], ids[upto[at] : upto[end]], lengths[at:end]))
+                size, at = size + int(upto[end] - upto[at]), end
         if held:
             yield shard(number, held, bits)
 
