@@ -43,15 +43,18 @@ def payload_columns(spec: FeedSpec) -> list[str]:
     return cols + ["source"]
 
 
-def envelope(clean: DataFrame, spec: FeedSpec, json_options: dict[str, str] | None = None) -> DataFrame:
+def envelope(
+    clean: DataFrame, spec: FeedSpec, json_options: dict[str, str] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Project cleaned rows of one feed onto the envelope (``json_options`` as in
-    :func:`feedline.functions.row_to_json`)."""
+    :func:`feedline.functions.row_to_json`), with the columns ``keep`` behind it."""
     tagged = tag_feed(clean, spec)
     return tagged.select(
         F.col("timestamp"),
         F.col("ingest_ts"),
         F.col("source"),
         row_to_json(*payload_columns(spec), options=json_options).alias("payload_json"),
+        *keep,
     )
 
 

@@ -17,6 +17,7 @@ from feedline.functions import clock_column, row_to_json
 from feedline.operators import audit
 from feedline.operators.dedup import keep_latest, late_flags
 from feedline.operators.envelope import tag_feed, union_feeds, unpack
+from feedline.operators.members import schema_drift
 from feedline.operators.parse import parse_fields_kept
 from feedline.operators.quality import fill_defaults, line_amount as add_line_amount
 from feedline.operators.quality import normalize_case, require_fields, stamp_ingest, trim_text
@@ -311,3 +312,8 @@ def watermark_late_rows(spark: SparkSession, base: str, delay_minutes: int = 10)
     )
     flagged = late_flags(rows, "event_ts", delay_minutes, group="feed")
     return flagged.select("feed", "partition", "offset", "event_ts", "cutoff", "late")
+
+
+def payload_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Every field name and JSON type that the payloads of each feed really carry."""
+    return union_feeds(*[schema_drift(feeds.records(spark, base, spec, distinct=False), spec) for spec in FEEDS.values()])

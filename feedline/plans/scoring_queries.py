@@ -16,7 +16,7 @@ from feedline.operators.scoring import score_optional as choose_scoring
 from feedline.plans import feeds
 from feedline.plans.feeds import REPLAY_CLOCK, Clock, clean_feed, clean_feed_from_accepted, topic_path, unified
 from feedline.session import checkpoint_root, new_work_dir
-from feedline.sinks.parquet import AVAILABLE_NOW, write_parquet_stream
+from feedline.sinks.parquet import AVAILABLE_NOW, pace
 from feedline.sources import read_topic_files_stream
 from feedline.spec import SOCIAL
 from feedline.streaming.ingest import clean_stream
@@ -102,7 +102,8 @@ def score_batch_stream_agree(spark: SparkSession, base: str, clock: Clock = REPL
     model = _saved_or_trained(spark, base, clock)
     work = new_work_dir(spark, "spam-stream")
     posts = clean_stream(read_topic_files_stream(spark, topic_path(base, SOCIAL)), SOCIAL, clock)
-    q = write_parquet_stream(spam.score(posts, model), f"{work}/out", f"{work}/checkpoint", None, AVAILABLE_NOW)
+    scored = spam.score(posts, model).writeStream.trigger(**pace(AVAILABLE_NOW))
+    q = scored.start(f"{work}/out", "parquet", checkpointLocation=f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{work}/out").select(*SCORE_COLUMNS)
 

@@ -24,24 +24,13 @@ DEFAULT_TRIGGER = "1 minute"
 AVAILABLE_NOW = "available-now"
 
 
-def write_parquet_stream(
-    rows: DataFrame,
-    folder: str,
-    checkpoint: str,
-    partitions: Sequence[str] | None = None,
-    trigger: str | None = DEFAULT_TRIGGER,
-    name: str | None = None,
-) -> StreamingQuery:
-    """Start appending a stream to Parquet; returns the running query.
+def pace(trigger: str | None) -> dict[str, str | bool]:
+    """Arguments of a stream writer's ``trigger``.
 
-    ``trigger`` is a processing-time interval ('1 minute'), ``'available-now'``
-    for a catch-up run that drains what is there and stops, or None for
-    Spark's default (next batch as soon as the last one ends).
+    An interval ('1 minute'), ``AVAILABLE_NOW`` for a catch-up run that drains
+    what is there and stops, or None to start each batch when the last one ends.
     """
-    pace = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger or "0 seconds"}
-    return rows.writeStream.trigger(**pace).start(
-        folder, format="parquet", outputMode="append", partitionBy=partitions, queryName=name, checkpointLocation=checkpoint
-    )
+    return {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger or "0 seconds"}
 
 
 def dlq_paths(dlq_root: str, checkpoint_root: str, feed: str) -> tuple[str, str]:
@@ -59,7 +48,8 @@ def write_dlq_stream(
 ) -> StreamingQuery:
     """Start appending one feed's rejects to its unpartitioned dead-letter folder."""
     path, checkpoint = dlq_paths(dlq_root, checkpoint_root, feed)
-    return write_parquet_stream(rejects, path, checkpoint, None, trigger, f"dlq_{feed}")
+    writer = rejects.writeStream.trigger(**pace(trigger)).queryName(f"dlq_{feed}")
+    return writer.start(path, "parquet", checkpointLocation=checkpoint)
 
 
 def write_run(rows: DataFrame, folder: str, run_id: str, partitions: Sequence[str] = ()) -> None:

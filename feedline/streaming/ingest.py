@@ -30,7 +30,7 @@ from feedline.operators.dedup import stream_dedup
 from feedline.operators.envelope import envelope, union_feeds
 from feedline.operators.parse import parse_records, route_invalid, route_valid
 from feedline.operators.quality import clean_rows
-from feedline.sinks.parquet import DEFAULT_TRIGGER, write_dlq_stream, write_parquet_stream
+from feedline.sinks.parquet import DEFAULT_TRIGGER, pace, write_dlq_stream
 from feedline.spec import FEEDS, FeedSpec
 
 Clock = datetime | str | None
@@ -49,10 +49,10 @@ LARGE_STATE_CONF = {
 }
 
 
-def clean_stream(records: DataFrame, spec: FeedSpec, clock: Clock = None) -> DataFrame:
-    """Cleaned feed rows, first copy per key within the event-time watermark."""
+def clean_stream(records: DataFrame, spec: FeedSpec, clock: Clock = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned feed rows and their record columns ``keep``, first copy per key within the event-time watermark."""
     parsed = parse_records(records, spec)
-    cleaned = clean_rows(route_valid(parsed, spec), spec, clock).select(*spec.clean_columns)
+    cleaned = clean_rows(route_valid(parsed, spec), spec, clock).select(*spec.clean_columns, *keep)
     return stream_dedup(cleaned, spec)
 
 
@@ -104,14 +104,8 @@ def start_feed_ingest(
     ``records`` and ``dlq_records`` are two streaming reads of the same topic
     with the same starting offsets (one per query).
     """
-    main = write_parquet_stream(
-        clean_stream(records, spec, clock),
-        output_path,
-        f"{checkpoint_root.rstrip('/')}/{spec.label}",
-        None,
-        trigger,
-        f"{spec.label}_feed",
-    )
+    writer = clean_stream(records, spec, clock).writeStream.trigger(**pace(trigger)).queryName(f"{spec.label}_feed")
+    main = writer.start(output_path, "parquet", checkpointLocation=f"{checkpoint_root.rstrip('/')}/{spec.label}")
     dlq = write_dlq_stream(reject_stream(dlq_records, spec), dlq_root, checkpoint_root, spec.label, trigger)
     return IngestHandles(main, {spec.label: dlq})
 
@@ -121,12 +115,15 @@ def unified_stream(
     clock: Clock = None,
     score: Scorer | None = None,
     specs: Mapping[str, FeedSpec] = FEEDS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """The main stream: each feed cleaned, deduplicated and enveloped, then unioned and scored.
 
     ``sources`` maps a feed label to a streaming read of its topic records.
     """
-    envelopes = [envelope(clean_stream(records, specs[label], clock), specs[label]) for label, records in sources.items()]
+    envelopes = [
+        envelope(clean_stream(records, specs[label], clock, keep), specs[label], keep=keep) for label, records in sources.items()
+    ]
     unified = union_feeds(*envelopes)
     return score(unified) if score is not None else unified
 
@@ -144,21 +141,18 @@ def start_unified_ingest(
     partition_by: tuple[str, ...] = ("source",),
     query_name: str = MAIN_QUERY,
     specs: Mapping[str, FeedSpec] = FEEDS,
+    keep: tuple[str, ...] = (),
 ) -> IngestHandles:
     """Start the whole continuous ingest; returns the main and dead-letter query handles.
 
     ``sources`` and ``dlq_sources`` map each feed label to a streaming read
     of its topic (two reads, same starting offsets).  Checkpoints are sibling
-    folders under ``checkpoint_root``: ``main`` and ``dlq_<feed>``.
+    folders under ``checkpoint_root``: ``main`` and ``dlq_<feed>``.  ``keep``
+    names record columns that the output carries behind the envelope.
     """
-    main = write_parquet_stream(
-        unified_stream(sources, clock, score, specs),
-        output_path,
-        f"{checkpoint_root.rstrip('/')}/main",
-        list(partition_by),
-        trigger,
-        query_name,
-    )
+    unified = unified_stream(sources, clock, score, specs, keep)
+    writer = unified.writeStream.trigger(**pace(trigger)).queryName(query_name).partitionBy(*partition_by)
+    main = writer.start(output_path, "parquet", checkpointLocation=f"{checkpoint_root.rstrip('/')}/main")
     dlq = {
         label: write_dlq_stream(
             reject_stream(records, specs[label]), dlq_root, checkpoint_root, label, dlq_trigger

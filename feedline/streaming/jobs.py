@@ -20,11 +20,12 @@ from feedline.plans.feeds import REPLAY_CLOCK, Clock, topic_path
 from feedline.plans.ingest_job import content_id, read_dead_letters, read_envelopes
 from feedline.plans.progress_queries import progress_log_path
 from feedline.session import new_work_dir
-from feedline.sinks.parquet import AVAILABLE_NOW, write_dlq_stream, write_parquet_stream, write_run
+from feedline.sinks.parquet import AVAILABLE_NOW, pace, write_dlq_stream, write_run
 from feedline.sources import read_topic_files_stream
 from feedline.sources.topic import stream_glob
 from feedline.spec import FEEDS, SALES, SOCIAL, WEB, FeedSpec
 from feedline.streaming.ingest import clean_stream, reject_stream, start_feed_ingest, start_unified_ingest
+from feedline.streaming.revenue import CHANGES, revenue_by_hour, revenue_changes
 
 PROGRESS_LOG_SCHEMA = "app_name string, polled_at timestamp, progress string"
 
@@ -38,14 +39,16 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str, str]:
     return f"{work}/out", f"{work}/dlq", f"{work}/checkpoints"
 
 
+def _drain(rows: DataFrame, out: str, checkpoint: str) -> None:
+    """Append all that a stream holds now to ``out``."""
+    rows.writeStream.trigger(**pace(AVAILABLE_NOW)).start(out, "parquet", checkpointLocation=checkpoint).awaitTermination()
+
+
 # ---------------------------------------------------------------- per-feed dedup streams
 
 def _dedup_drain(spark: SparkSession, base: str, spec: FeedSpec, clock: Clock) -> DataFrame:
     out, _, checkpoints = _work(spark, f"stream-dedup-{spec.label}")
-    q = write_parquet_stream(
-        clean_stream(topic_stream(spark, base, spec), spec, clock), out, checkpoints, None, AVAILABLE_NOW
-    )
-    q.awaitTermination()
+    _drain(clean_stream(topic_stream(spark, base, spec), spec, clock), out, checkpoints)
     return spark.read.parquet(out).select(*spec.clean_columns)
 
 
@@ -142,9 +145,7 @@ def available_now_drain(spark: SparkSession, base: str) -> DataFrame:
     drain on the same checkpoint finds nothing new."""
     out, _, checkpoints = _work(spark, "available-now-drain")
     for _ in range(2):
-        q = write_parquet_stream(valid_records_stream(topic_stream(spark, base, SALES), SALES), out, checkpoints,
-                                 None, AVAILABLE_NOW)
-        q.awaitTermination()
+        _drain(valid_records_stream(topic_stream(spark, base, SALES), SALES), out, checkpoints)
     return one_copy(spark.read.parquet(out)).select("partition", "offset", "arrival_ts", *SALES.fields)
 
 
@@ -153,7 +154,8 @@ def land_accepted(records: DataFrame, spec: FeedSpec, landed_path: str, checkpoi
     """Append every accepted record, cleaned but not deduplicated, with its arrival metadata."""
     valid = valid_records_stream(records, spec)
     landed = clean_rows(valid, spec, clock).select(*spec.clean_columns, "partition", "offset", "arrival_ts")
-    return write_parquet_stream(landed, landed_path, checkpoint, None, trigger, f"land_{spec.label}")
+    writer = landed.writeStream.trigger(**pace(trigger)).queryName(f"land_{spec.label}")
+    return writer.start(landed_path, "parquet", checkpointLocation=checkpoint)
 
 
 def rebuild_latest(spark: SparkSession, landed_path: str, latest_root: str, spec: FeedSpec) -> DataFrame:
@@ -191,8 +193,15 @@ def progress_metrics_stream(spark: SparkSession, base: str) -> DataFrame:
     """Metric rows produced continuously from the progress log read as a stream."""
     out, _, checkpoints = _work(spark, "progress-metrics-stream")
     log = spark.readStream.schema(PROGRESS_LOG_SCHEMA).parquet(stream_glob(progress_log_path(base)))
-    q = write_parquet_stream(metrics_stream(log), out, checkpoints, None, AVAILABLE_NOW, "progress_metrics")
-    q.awaitTermination()
+    _drain(metrics_stream(log), out, checkpoints)
     first = one_copy(spark.read.parquet(out), ("run_id", "batch_id", "metric_name"), ("polled_at", "app_name"))
     return first.select(*METRIC_COLUMNS)
 
+
+# ---------------------------------------------------------------- live totals
+
+def live_revenue_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per event hour and currency once the sales stream has read everything."""
+    out, _, checkpoints = _work(spark, "live-revenue")
+    _drain(revenue_changes(topic_stream(spark, base, SALES)), out, checkpoints)
+    return revenue_by_hour(spark.read.schema(CHANGES).parquet(out))

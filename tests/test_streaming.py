@@ -7,7 +7,7 @@ import time
 from pyspark.sql import types as T
 
 from feedline.operators.dedup import stream_dedup
-from feedline.sinks.parquet import AVAILABLE_NOW, write_parquet_stream
+from feedline.sinks.parquet import AVAILABLE_NOW, pace
 from feedline.sources import TOPIC_SCHEMA, as_records
 from feedline.spec import SALES, FeedSpec
 from feedline.streaming.ingest import reject_stream
@@ -36,7 +36,7 @@ def _write_file(folder, index, rows):
 
 def _drain(spark, folder, out, checkpoint):
     stream = spark.readStream.schema(TOY.schema).option("maxFilesPerTrigger", 1).json(folder)
-    q = write_parquet_stream(stream_dedup(stream, TOY), out, checkpoint, None, AVAILABLE_NOW)
+    q = stream_dedup(stream, TOY).writeStream.trigger(**pace(AVAILABLE_NOW)).start(out, "parquet", checkpointLocation=checkpoint)
     q.awaitTermination()
     return sorted((r["k"], r["t"].strftime("%H:%M")) for r in spark.read.parquet(out).collect())
 
@@ -99,6 +99,7 @@ def test_landing_keeps_old_records_read_after_recent_ones(spark, scratch):
                 os.utime(f"{records}/{name}", (time.time() - 1000 + 10 * i,) * 2)
     stream = as_records(spark.readStream.schema(TOPIC_SCHEMA).option("maxFilesPerTrigger", 1).parquet(records))
     for name, rows in (("valid", valid_records_stream(stream, SALES)), ("rejects", reject_stream(stream, SALES))):
-        write_parquet_stream(rows, f"{scratch}/{name}", f"{scratch}/chk-{name}", None, AVAILABLE_NOW).awaitTermination()
+        writer = rows.writeStream.trigger(**pace(AVAILABLE_NOW))
+        writer.start(f"{scratch}/{name}", "parquet", checkpointLocation=f"{scratch}/chk-{name}").awaitTermination()
         offsets = sorted(r.offset for r in spark.read.parquet(f"{scratch}/{name}").collect())
         assert offsets == [2 * i + (name == "rejects") for i in range(4)]

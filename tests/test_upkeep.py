@@ -9,8 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedline.plans import batch_queries, ingest_job, progress_queries, upkeep
-from feedline.sinks.parquet import write_run
+from feedline.plans import batch_queries, ingest_job, progress_queries, table_jobs, upkeep
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -34,14 +33,15 @@ def objects(base, name):
 
 
 def test_missing_keys_come_back_once(spark, base, scratch):
-    whole = batch_queries.union_all_feeds(spark, base).cache()
+    whole = table_jobs.latest_rows(table_jobs.accepted_rows(ingest_job.topic_tables(spark, base), "2025-03-10T00:00:00Z")).cache()
     lost = F.crc32(F.col("payload_json").cast("binary")) % 7 == 0
-    write_run(whole.where(~lost), scratch, "stream", ("source",))
+    table = table_jobs.unified_table(spark, scratch)
+    table.append(whole.where(~lost))
     topics = ingest_job.topic_tables(spark, base)
-    for _ in range(2):
-        added = upkeep.recover_missing(topics, scratch, "2025-03-10T00:00:00Z")
-        assert rows(added) == rows(whole.where(lost))
-        assert rows(ingest_job.read_envelopes(spark, scratch)) == rows(whole)
+    for expected in (whole.where(lost), whole.limit(0)):
+        added = table_jobs.recover_late(table, topics, "2025-03-10T00:00:00Z")
+        assert rows(added) == rows(expected.select(*added.columns))
+        assert rows(table.read()) == rows(whole)
     whole.unpersist()
 
 
