@@ -12,8 +12,8 @@ hashed into a fixed number of features.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,40 +29,44 @@ def with_pieces(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("_pieces", F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(PIECES), F.lit(0)))
 
 
-def marker(threshold: int) -> str:
-    """A piece no text has: it gives thresholds above the first a weight of their own."""
-    return f"above {threshold}"
-
-
 def graded(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = 20_000) -> DataFrame:
     """``docs`` with ``_grade``: ``expected`` grade and ``above``, the chance to lie above each threshold.
 
     ``ratings`` has ``doc_id`` and an integer ``grade`` from 0; rows with a
     NULL in either are ignored.  About ``sample`` of them, chosen by hash,
     train the model; every document is scored over its whole text.  NULL and
-    empty texts are scored as texts without words.  At least two grades must
-    occur.
+    empty texts are scored as texts without words.  Without a rated document of
+    a grade above 0 there is nothing to learn, and both values are NULL.
     """
     rated = ratings.where(F.col("grade").isNotNull() & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_rated"), "grade")
     count, top = rated.agg(F.count("*"), F.max("grade")).first()
+    unknown = F.struct(F.lit(None).cast("double").alias("expected"), F.lit(None).cast("array<double>").alias("above"))
     if not top:
-        raise ValueError("ratings need at least two grades")
+        return docs.withColumn("_grade", unknown)
     share = min(1.0, sample / count)
     rated = rated.where(F.pmod(F.xxhash64("_rated"), F.lit(1 << 20)) < int(share * (1 << 20)))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="_pieces", outputCol="_features")
-    markers = F.array(F.array().cast("array<string>"), *[F.array(F.lit(marker(k))) for k in range(1, top)])
+    # Thresholds above the first have a weight of their own, behind those of the words.
+    sized = VectorSizeHint(inputCol="_threshold", size=int(top), handleInvalid="optimistic")
+    both = VectorAssembler(inputCols=["_features", "_threshold"], outputCol="_both")
+    marks = F.array(*[F.array(*[F.lit(float(k == j)) for j in range(top)]) for k in range(top)])
     examples = (
         with_pieces(docs.select(doc_id, text).join(rated, F.col(doc_id) == F.col("_rated")), text)
-        .select("_pieces", "grade", F.posexplode(markers).alias("threshold", "_marker"))
-        .select(F.concat("_pieces", "_marker").alias("_pieces"), (F.col("grade") > F.col("threshold")).cast("double").alias("label"))
+        .select("_pieces", "grade", F.posexplode(marks).alias("threshold", "_mark"))
+        .select("_pieces", array_to_vector("_mark").alias("_threshold"), (F.col("grade") > F.col("threshold")).cast("double").alias("label"))
     )
+    examples = stored(both.transform(sized.transform(hashing.transform(examples))).select("_both", "label"), "grade-examples")
+    if not examples.agg(F.max("label")).first()[0]:
+        return docs.withColumn("_grade", unknown)
     model = LogisticRegression(
-        featuresCol="_features", regParam=0.0005, standardization=False, maxIter=100, rawPredictionCol="_raw", probabilityCol="", predictionCol=""
-    ).fit(stored(hashing.transform(examples).select("_features", "label"), "grade-examples"))
-    steps = [0.0]
+        featuresCol="_both", regParam=0.0005, standardization=False, maxIter=100, rawPredictionCol="_raw", probabilityCol="", predictionCol=""
+    ).fit(examples)
+    first, steps = float(model.coefficients[FEATURES]), [0.0]
     for k in range(1, top):  # thresholds only ever rise
-        steps.append(min(steps[-1], float(model.coefficients[hashing.indexOf(marker(k))])))
-    chances = F.array(*[1 / (1 + F.exp(-(vector_to_array("_raw")[1] + step))) for step in steps])
-    expected = F.aggregate("above", F.lit(0.0), lambda total, chance: total + chance)
-    scored = model.transform(hashing.transform(with_pieces(docs, text)).drop("_pieces")).withColumn("above", chances)
-    return scored.withColumn("_grade", F.struct(expected.alias("expected"), "above")).drop("above", "_raw", "_features")
+        steps.append(min(steps[-1], float(model.coefficients[FEATURES + k] - model.coefficients[FEATURES])))
+    chances = F.array(*[1 / (1 + F.exp(-(vector_to_array("_raw")[1] + first + step))) for step in steps])
+    expected = F.aggregate(chances, F.lit(0.0), lambda total, chance: total + chance)
+    plain = hashing.transform(with_pieces(docs, text)).drop("_pieces")
+    no_mark = array_to_vector(F.array(*[F.lit(0.0)] * top))
+    scored = model.transform(both.transform(sized.transform(plain.withColumn("_threshold", no_mark))))
+    return scored.withColumn("_grade", F.struct(expected.alias("expected"), chances.alias("above"))).drop("_raw", "_features", "_threshold", "_both")

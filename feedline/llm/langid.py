@@ -9,6 +9,7 @@ lacks it.  The language with the fewest points wins.
 from __future__ import annotations
 
 import functools
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,12 +27,14 @@ UNKNOWN = "und"
 
 @functools.cache
 def _letters() -> np.ndarray:
-    """Lower-cased code point of every letter; 0 for all other characters."""
+    """Lower-cased code point of every letter and combining mark, such as a vowel sign; 0 for all other characters."""
     table = np.zeros(0x110000, np.uint64)
     for code in range(0x110000):
         if (char := chr(code)).isalpha():
             lower = char.lower()
             table[code] = ord(lower) if len(lower) == 1 else code
+        elif unicodedata.category(char)[0] == "M":
+            table[code] = code
     return table
 
 
@@ -49,7 +52,10 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     three = two[:-1] << np.uint64(21) | codes[2:]
     found, counts = np.unique(np.concatenate([codes[codes != 0], two, three]), return_counts=True)
     order = np.argsort(-counts, kind="stable")
-    return found[order], counts[order]
+    found, counts = found[order], counts[order]
+    if not any(chr(code).isalpha() for code in found[found < 1 << 21].tolist()):  # marks alone are no text
+        return found[:0], counts[:0]
+    return found, counts
 
 
 def profiles(examples: DataFrame, lang: str, text: str) -> dict[str, np.ndarray]:

@@ -117,10 +117,17 @@ URL_RULES = [
 
 
 def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
-    """Verdict on the URL of every page."""
+    """Verdict on the URL of every page.
+
+    The number that ends a page's path is that of the document it shows.  Its
+    label tells whether the URL led to toxic text.
+    """
     pages = table(spark, base, "pages").select("page_id", "url")
     rules = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in URL_RULES])))
-    return urls.judged(pages, rules).select("page_id", "_url.*")
+    shown = F.regexp_extract(urls.path_of(F.col("url")), r"/(\d{1,18})/?$", 1).try_cast("long")
+    rated = table(spark, base, "labels").select(F.col("doc_id").alias("_shown"), (F.col("toxic") == 1).alias("blocked"))
+    labels = pages.join(rated, shown == F.col("_shown")).select("url", "blocked")
+    return urls.judged(pages, rules, labels).select("page_id", "_url.*")
 
 
 def document_grades(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The list says which hosts and paths to block or allow.  For URLs it does not
 cover, FP-growth mines which combinations of host labels and path names go
-with blocked URLs.  Combinations that are frequent and reliable enough, and
+with URLs that are labelled bad.  Combinations that are frequent and reliable enough, and
 not implied by a shorter one, become rules of their own.  Each is filed in an
 inverted index under its rarest token, so a URL meets few candidates.
 """
@@ -18,6 +18,8 @@ from feedline.llm.tables import stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 BLOCK = "=block"
+#: Tokens of one URL that are mined together; the number of combinations doubles with each.
+MINED = 8
 
 
 def host_of(url: Column) -> Column:
@@ -50,10 +52,10 @@ def listed(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def tokens(host: Column, path: Column) -> Column:
-    """The last four host labels and the first three path names that hold a letter."""
-    labels = F.transform(F.slice(F.reverse(F.split(host, r"\.")), 1, 4), lambda x: F.concat(F.lit("host:"), x))
+    """All host labels, and the path names that hold a letter."""
+    labels = F.transform(F.split(host, r"\."), lambda x: F.concat(F.lit("host:"), x))
     names = F.filter(F.split(F.regexp_replace(path, r"\.[A-Za-z0-9]+$", ""), "/"), lambda x: x.rlike("[A-Za-z]"))
-    return F.array_distinct(F.concat(labels, F.transform(F.slice(names, 1, 3), lambda x: F.concat(F.lit("path:"), x))))
+    return F.array_distinct(F.concat(labels, F.transform(names, lambda x: F.concat(F.lit("path:"), x))))
 
 
 def matching(items: DataFrame, rules: DataFrame) -> DataFrame:
@@ -71,6 +73,9 @@ def mined_rules(
 ) -> DataFrame:
     """``rule`` (tokens) and ``filed`` (the rarest of them) for blocked URLs among ``labelled`` (url, tokens, blocked).
 
+    Of URLs with many tokens, the ones that go with blocked URLs most often
+    are mined, wherever they stand.
+
     A rule holds for at least ``min_support`` of the URLs and ``min_count`` of
     them, and at least ``min_confidence`` of the URLs with its tokens are
     blocked.  Mining reads about ``sample`` URLs, chosen by hash.
@@ -78,6 +83,10 @@ def mined_rules(
     total = labelled.count()
     share = min(1.0, sample / max(total, 1))
     chosen = labelled.where(F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    counted = chosen.select("url", "blocked", F.explode("tokens").alias("token"))
+    telling = counted.groupBy("token").agg(F.avg(F.col("blocked").cast("int")).alias("share"), F.count("*").alias("n")).where(F.col("n") >= min_count)
+    ranked = counted.join(telling, "token").groupBy("url", "blocked").agg(F.array_sort(F.collect_list(F.struct(-F.col("share"), -F.col("n"), "token"))).alias("t"))
+    chosen = ranked.select("blocked", F.slice("t.token", 1, MINED).alias("tokens"))
     baskets = stored(
         chosen.select(F.when(F.col("blocked"), F.concat("tokens", F.array(F.lit(BLOCK)))).otherwise(F.col("tokens")).alias("items")),
         "url-baskets",
@@ -97,11 +106,13 @@ def mined_rules(
     return stored(rules.join(implied.select(F.col("key").alias("rule")).distinct(), "rule", "left_anti"), "url-rules")
 
 
-def judged(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
+def judged(pages: DataFrame, rules: DataFrame, labels: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with ``_url``: ``host``, ``path``, the list's ``rule`` (or NULL) and the ``verdict``.
 
     The list decides where one of its ``rules`` (rule, verdict) fits.  Other
-    URLs are blocked if a mined rule matches and allowed if none does.  NULL
+    URLs are blocked if a rule mined from ``labels`` (url, blocked) matches,
+    and allowed if none does.  Rows of ``labels`` with a NULL are ignored; of
+    several for one URL, one that blocks it counts.  NULL
     and malformed URLs have an empty host and path and are allowed.
     """
     distinct = pages.select(F.col(url).alias("url")).where(F.col(url).isNotNull()).distinct()
@@ -109,7 +120,9 @@ def judged(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
     by_list = stored(
         cut.join(listed(cut, rules), "url", "left").withColumn("tokens", tokens(F.col("host"), F.col("path"))), "url-listed"
     )
-    mined = mined_rules(by_list.select("url", "tokens", F.coalesce(F.col("verdict") == "block", F.lit(False)).alias("blocked")))
+    known = labels.where("url IS NOT NULL AND blocked IS NOT NULL").groupBy("url").agg(F.max("blocked").alias("blocked"))
+    labelled = known.select("url", tokens(host_of(F.col("url")), path_of(F.col("url"))).alias("tokens"), "blocked")
+    mined = mined_rules(stored(labelled, "url-labels"))
     open_urls = by_list.where(F.col("verdict").isNull()).select(F.col("url").alias("key"), "tokens")
     bad = matching(open_urls, mined).select(F.col("key").alias("url"), F.lit("block").alias("mined")).distinct()
     verdicts = by_list.join(bad, "url", "left").select(

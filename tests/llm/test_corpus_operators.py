@@ -219,7 +219,8 @@ def test_url_rules(spark):
     pages = ["http://A.example.com/en/1", "https://b.example.net/fr/?x", "no scheme", None, "http://c.example.org#top", "x://notcom/en/", "http://s.example.com/en"]
     rules = spark.createDataFrame([("com/", "allow"), ("example.com/en/", "block"), ("net/fr/", "block")], "rule string, verdict string")
     frame = spark.createDataFrame(list(enumerate(pages)), "page_id int, url string").withColumn("host", F.lit("clash"))
-    got = [tuple(r) for r in urls.judged(frame, rules).orderBy("page_id").select("_url.*").collect()]
+    labels = spark.createDataFrame([(None, True), ("http://x.org", None)], "url string, blocked boolean")
+    got = [tuple(r) for r in urls.judged(frame, rules, labels).orderBy("page_id").select("_url.*").collect()]
     assert got == [
         ("a.example.com", "/en/1", "example.com/en/", "block"), ("b.example.net", "/fr/", "net/fr/", "block"), ("", "", None, "allow"),
         ("", "", None, "allow"), ("c.example.org", "", None, "allow"), ("notcom", "/en/", None, "allow"), ("s.example.com", "/en", "com/", "allow"),
@@ -234,6 +235,28 @@ def test_mined_url_rules_reach_unlisted_urls(spark):
     assert all("host:bets" in r.rule for r in mined.collect())
 
 
+def test_labelled_urls_block_unlisted_ones(spark):
+    """A telling name deep in the path; all URLs are made up for this test."""
+    deep = "http://a.b.c.d.example.org/one/two/three/four"
+    labels = [(f"{deep}/{'spam' if i % 2 else 'news'}/five/{i}", i % 2 == 1) for i in range(200)]
+    frame = spark.createDataFrame([(1, f"{deep}/spam/999"), (2, f"{deep}/news/999"), (3, "http://x.net/spam")], "page_id int, url string")
+    rules = spark.createDataFrame([("net/", "allow")], "rule string, verdict string")
+    got = urls.judged(frame, rules, spark.createDataFrame(labels, "url string, blocked boolean")).select("page_id", "_url.verdict").collect()
+    assert {tuple(r) for r in got} == {(1, "block"), (2, "allow"), (3, "allow")}
+
+
+def test_combining_marks_belong_to_words():
+    grams = langid.ngrams("हिन्दी")[0].tolist()
+    assert ord("ि") in grams and langid.ngrams("\u0301 \u093f 12")[0].size == 0
+
+
+def test_grades_without_ratings(spark):
+    frame = spark.createDataFrame([(1, "a", 5)], "doc_id long, text string, above int")
+    for ratings in ([], [(1, 0)], [(7, 2)]):
+        row = grades.graded(frame, spark.createDataFrame(ratings, "doc_id long, grade int")).first()
+        assert (row.above, row._grade.expected, row._grade.above) == (5, None, None)
+
+
 def test_grades_separate_held_out_documents(spark):
     def text(i):
         words = [f"w{j}" for j in np.random.default_rng(i).integers(0, 50, 30)]
