@@ -49,13 +49,17 @@ def graded(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: st
     # Thresholds above the first have a weight of their own, behind those of the words.
     sized = VectorSizeHint(inputCol="_threshold", size=int(top), handleInvalid="optimistic")
     both = VectorAssembler(inputCols=["_features", "_threshold"], outputCol="_both")
+
+    def joined(df: DataFrame) -> DataFrame:
+        return both.transform(sized.transform(df)).withMetadata("_both", {})  # it would name each of the many features
+
     marks = F.array(*[F.array(*[F.lit(float(k == j)) for j in range(top)]) for k in range(top)])
     examples = (
         with_pieces(docs.select(doc_id, text).join(rated, F.col(doc_id) == F.col("_rated")), text)
         .select("_pieces", "grade", F.posexplode(marks).alias("threshold", "_mark"))
         .select("_pieces", array_to_vector("_mark").alias("_threshold"), (F.col("grade") > F.col("threshold")).cast("double").alias("label"))
     )
-    examples = stored(both.transform(sized.transform(hashing.transform(examples))).select("_both", "label"), "grade-examples")
+    examples = stored(joined(hashing.transform(examples)).select("_both", "label"), "grade-examples")
     if not examples.agg(F.max("label")).first()[0]:
         return docs.withColumn("_grade", unknown)
     model = LogisticRegression(
@@ -68,5 +72,5 @@ def graded(docs: DataFrame, ratings: DataFrame, doc_id: str = "doc_id", text: st
     expected = F.aggregate(chances, F.lit(0.0), lambda total, chance: total + chance)
     plain = hashing.transform(with_pieces(docs, text)).drop("_pieces")
     no_mark = array_to_vector(F.array(*[F.lit(0.0)] * top))
-    scored = model.transform(both.transform(sized.transform(plain.withColumn("_threshold", no_mark))))
+    scored = model.transform(joined(plain.withColumn("_threshold", no_mark)))
     return scored.withColumn("_grade", F.struct(expected.alias("expected"), chances.alias("above"))).drop("_raw", "_features", "_threshold", "_both")
