@@ -38,9 +38,9 @@ SHARD = 1 << 20
 #: Bits per counted block of a plane.
 COUNTED = 512
 #: Bytes of text encoded at once: words repeat inside a block, so large blocks look up fewer of them.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 #: Pieces whose ids a worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 500_000
 #: Kinds of bytes.  A word of ASCII letters, digits and signs falls into runs of one kind, and every digit stands alone.
 SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
 
