@@ -205,5 +205,5 @@ def hard_negatives(
         found.join(F.broadcast(known), ["anchor", "band"]).select(  # as many rows as `own`
             "anchor_id", "positive_id", F.col("place").cast("int").alias("rank"), F.col("id").alias("negative_id"),
             "positive_score", F.col("score").alias("negative_score"),
-        ).write.mode("append").parquet(folder)
+        ).write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder) if blocks is not None else spark.createDataFrame([], schema)

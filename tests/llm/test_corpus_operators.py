@@ -20,7 +20,7 @@ PASSAGE = "the quick brown fox jumps over the lazy dog while seven wizards quiet
 TEXTS = [
     None, "", " \t\n", "one", "One", "one  two", "one two", PASSAGE, f"Before. {PASSAGE}, and after", PASSAGE.upper(),
     LONG, LONG + " end", LONG.replace("word7 ", "other "), "é" * 60, "é" * 60 + "x", "a" * 200, "tail\r\n\r\n", "日本語 テキスト", PASSAGE,
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -224,7 +224,7 @@ def test_url_rules(spark):
     assert got == [
         ("a.example.com", "/en/1", "example.com/en/", "block"), ("b.example.net", "/fr/", "net/fr/", "block"), ("", "", None, "allow"),
         ("", "", None, "allow"), ("c.example.org", "", None, "allow"), ("notcom", "/en/", None, "allow"), ("s.example.com", "/en", "com/", "allow"),
-    ]
+    ]
 
 
 def test_mined_url_rules_reach_unlisted_urls(spark):
