@@ -63,7 +63,7 @@ def schema_drift(records: DataFrame, spec: FeedSpec) -> DataFrame:
     found = member.select(
         "partition", "offset", "arrival_ts", F.col("m.name").alias("field"), json_type(F.col("m.kind")).alias("json_type"),
         (~F.coalesce(*read) & (F.col("m.kind") != "VOID")).alias("unreadable"),
-    )
+    )
     once = found.groupBy("partition", "offset", "arrival_ts", "field", "json_type").agg(F.max("unreadable").alias("unreadable"))
     return once.groupBy("field", "json_type").agg(
         F.count("*").alias("records"),
@@ -73,7 +73,7 @@ def schema_drift(records: DataFrame, spec: FeedSpec) -> DataFrame:
     ).select(
         F.lit(spec.label).alias("feed"), "field", "json_type", F.col("field").isin(*spec.fields).alias("declared"),
         "records", "unreadable", "first_arrival", "last_arrival",
-    )
+    )
 
 
 def read_tolerantly(rejects: DataFrame, spec: FeedSpec) -> DataFrame:

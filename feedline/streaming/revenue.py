@@ -49,7 +49,7 @@ def revenue_changes(records: DataFrame) -> DataFrame:
         "transaction_id", F.unix_micros("arrival_ts").alias("arrival"), "partition", "offset",
         F.unix_seconds(floor_hour("timestamp")).alias("hour"), upper_case(strip_spaces("currency")).alias("currency"),
         F.col("quantity").cast("long").alias("units"), "amount",
-    )
+    )
     state = "arrival long, partition long, offset long, hour long, currency string, units long, amount double"
     return narrow.groupBy("transaction_id").applyInPandasWithState(_changes, CHANGES, state, "append", GroupStateTimeout.NoTimeout)
 

@@ -78,7 +78,7 @@ def test_a_stopped_job_changes_nothing_and_can_be_repeated(spark, scratch):
     letters = spark.range(10).select(
         F.lit("web").alias("feed"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
         F.current_timestamp().alias("arrival_ts"), F.lit("{").alias("raw_payload"), F.lit("malformed").alias("reason"),
-    )
+    )
     assert table.read().count() == 0
     table.append(letters)
 
