@@ -8,16 +8,19 @@
   Arrow-batched iterator UDF.  The client is built once per task from a
   caller-supplied factory (never pickled from the driver); a call that fails
   gives NULL ``prediction_raw`` and the error text in ``prediction_error``;
-  a NULL payload is not sent.  Task retries may call the endpoint again, so
-  it must tolerate repeated calls; output rows are still committed once by
-  the sink.
+  a NULL payload is not sent.  A task can keep several calls open at a time.
+  Task retries may call the endpoint again; a client with ``invoke_keyed``
+  gets a key with each call by which the endpoint can tell.  Output rows are
+  still committed once by the sink.
 * :func:`score_optional` picks one of the two, or neither, once per run.
 """
 
 from __future__ import annotations
 
+import hashlib
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import Protocol
 
 import pandas as pd
@@ -32,7 +35,10 @@ class EndpointClient(Protocol):
 
     A client may also offer ``invoke_batch(bodies, content_type)`` returning
     one reply text (or an exception instance) per body; it is then used for
-    each Arrow batch instead of one call per row.
+    each Arrow batch instead of one call per row.  Or it may offer
+    ``invoke_keyed(body, content_type, key)``: calls with the same payload
+    carry the same key, whatever the task or run.  With several open calls
+    the client is used from several threads.
     """
 
     def invoke(self, body: bytes, content_type: str) -> str: ...
@@ -63,20 +69,27 @@ def score_model(
     return scored
 
 
-def _scorer(factory: ClientFactory, content_type: str):
+def call_key(body: bytes) -> str:
+    """Names a call by what it sends."""
+    return hashlib.sha256(body).hexdigest()
+
+
+def _scorer(factory: ClientFactory, content_type: str, open_calls: int):
     def error_text(exc: BaseException) -> str:
         return f"{type(exc).__name__}: {exc}"
 
-    def one_by_one(client, bodies: list[bytes]) -> list:
-        replies = []
-        for body in bodies:
+    def single(client, pool, bodies: list[bytes]) -> list:
+        def call(body: bytes):
             try:
-                replies.append(client.invoke(body, content_type))
+                if hasattr(client, "invoke_keyed"):
+                    return client.invoke_keyed(body, content_type, call_key(body))
+                return client.invoke(body, content_type)
             except Exception as exc:  # a failed call gives NULL and its error text
-                replies.append(exc)
-        return replies
+                return exc
 
-    def batched(client, bodies: list[bytes]) -> list:
+        return list(pool.map(call, bodies))
+
+    def batched(client, pool, bodies: list[bytes]) -> list:
         try:
             replies = list(client.invoke_batch(bodies, content_type))
         except Exception as exc:  # the whole batch failed: every row carries the error
@@ -87,18 +100,19 @@ def _scorer(factory: ClientFactory, content_type: str):
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         client = factory()
-        call = batched if hasattr(client, "invoke_batch") else one_by_one
-        for payloads in batches:
-            present = [i for i, p in enumerate(payloads) if p is not None]
-            replies = call(client, [payloads.iloc[i].encode("utf-8") for i in present]) if present else []
-            raw: list = [None] * len(payloads)
-            err: list = [None] * len(payloads)
-            for i, reply in zip(present, replies):
-                if isinstance(reply, BaseException):
-                    err[i] = error_text(reply)
-                else:
-                    raw[i] = reply
-            yield pd.DataFrame({"prediction_raw": raw, "prediction_error": err})
+        call = batched if hasattr(client, "invoke_batch") else single
+        with ThreadPoolExecutor(open_calls) as pool:
+            for payloads in batches:
+                present = [i for i, p in enumerate(payloads) if p is not None]
+                replies = call(client, pool, [payloads.iloc[i].encode("utf-8") for i in present]) if present else []
+                raw: list = [None] * len(payloads)
+                err: list = [None] * len(payloads)
+                for i, reply in zip(present, replies):
+                    if isinstance(reply, BaseException):
+                        err[i] = error_text(reply)
+                    else:
+                        raw[i] = reply
+                yield pd.DataFrame({"prediction_raw": raw, "prediction_error": err})
 
     return F.pandas_udf(score, _REPLY)
 
@@ -110,9 +124,10 @@ def score_endpoint(
     output_col: str = "prediction_raw",
     error_col: str = "prediction_error",
     content_type: str = "application/json",
+    open_calls: int = 1,
 ) -> DataFrame:
-    """Append the endpoint's reply text (and the error of failed calls) to every row."""
-    reply = _scorer(client_factory, content_type)(F.col(input_col))
+    """Append the endpoint's reply text (and the error of failed calls) to every row; at most ``open_calls`` at a time per task."""
+    reply = _scorer(client_factory, content_type, open_calls)(F.col(input_col))
     return df.withColumn("_reply", reply).select(
         *df.columns,
         F.col("_reply.prediction_raw").alias(output_col),
@@ -144,9 +159,12 @@ class HttpJsonClient:
         self.headers = dict(headers or {})
 
     def invoke(self, body: bytes, content_type: str) -> str:
-        request = urllib.request.Request(
-            self.url, data=body, method="POST", headers={"Content-Type": content_type, **self.headers}
-        )
+        return self.invoke_keyed(body, content_type, call_key(body))
+
+    def invoke_keyed(self, body: bytes, content_type: str, key: str) -> str:
+        """The key travels as header ``Idempotency-Key``."""
+        headers = {"Content-Type": content_type, "Idempotency-Key": key, **self.headers}
+        request = urllib.request.Request(self.url, data=body, method="POST", headers=headers)
         with urllib.request.urlopen(request, timeout=self.timeout_s) as response:
             return response.read().decode("utf-8")
 
