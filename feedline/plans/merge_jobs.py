@@ -52,7 +52,7 @@ def merged_table(spark: SparkSession, root: str) -> PartedTable:
     return PartedTable(spark, root, MERGED_SCHEMA)
 
 
-def merge_arrivals(table: PartedTable, topics: Mapping[str, DataFrame], clock: Clock = None, parts: int = 64) -> DataFrame:
+def merge_arrivals(table: PartedTable, topics: Mapping[str, DataFrame], clock: Clock = None, parts: int = 16) -> DataFrame:
     """Merge new topic records into the table; the latest arrival of every key stays.
 
     Returns per source with accepted records the keys ``inserted``,
@@ -117,7 +117,7 @@ def scored_table(spark: SparkSession, root: str) -> PartedTable:
     return PartedTable(spark, root, SCORED_SCHEMA)
 
 
-def store_scored(table: PartedTable, scored: DataFrame, parts: int = 64) -> None:
+def store_scored(table: PartedTable, scored: DataFrame, parts: int = 16) -> None:
     """Store rows of :func:`feedline.operators.scoring.score_endpoint`, by source and hash of the payload."""
     part = F.concat_ws("-", "source", F.pmod(F.xxhash64("payload_json"), F.lit(parts)))
     table.replace_parts(scored.withColumns({"sent": F.lit(False), "part": part}))

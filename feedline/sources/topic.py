@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,24 +94,32 @@ def starting_offsets_json(topic: str, start: str | Mapping[int, int]) -> str:
 def kafka_reader_options(
     bootstrap_servers: str,
     topic: str,
-    starting_offsets: str | Mapping[int, int] = "latest",
+    starting_offsets: str | Mapping[int, int] | datetime = "latest",
     fail_on_data_loss: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Options for ``readStream.format("kafka")`` on one topic.
 
     Defaults follow a tail-the-topic service: start at the latest offsets
-    and tolerate records the broker has already deleted.  Caller options
-    (security, consumer settings, ``maxOffsetsPerTrigger`` ...) override
-    the defaults.
+    and tolerate records the broker has already deleted.  An instant starts
+    every partition at its first record appended then or later.  Caller
+    options (security, consumer settings, ``maxOffsetsPerTrigger`` ...)
+    override the defaults.
     """
+    if isinstance(starting_offsets, datetime):
+        millis = str(round(starting_offsets.timestamp() * 1000))
+        start = {"startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
+    else:
+        start = {"startingOffsets": starting_offsets_json(topic, starting_offsets)}
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
-        "startingOffsets": starting_offsets_json(topic, starting_offsets),
+        **start,
         "failOnDataLoss": "true" if fail_on_data_loss else "false",
     }
     if options:
+        if any(str(k).lower().startswith("starting") for k in options):  # a start by time would win over the caller's offsets
+            opts = {k: v for k, v in opts.items() if not k.startswith("starting")}
         opts.update({str(k): str(v) for k, v in options.items()})
     return opts
 
@@ -119,7 +128,7 @@ def read_kafka_stream(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
-    starting_offsets: str | Mapping[int, int] = "latest",
+    starting_offsets: str | Mapping[int, int] | datetime = "latest",
     fail_on_data_loss: bool = False,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +32,7 @@ from feedline.operators.parse import parse_records, route_invalid, route_valid
 from feedline.operators.quality import clean_rows
 from feedline.sinks.parquet import DEFAULT_TRIGGER, pace, write_dlq_stream
 from feedline.spec import FEEDS, FeedSpec
+from feedline.streaming.start import decided_once
 
 Clock = datetime | str | None
 Scorer = Callable[[DataFrame], DataFrame]
@@ -181,12 +182,18 @@ def start_kafka_ingest(
     starting offsets ('latest', 'earliest', or per partition, given per feed
     label or once for all) and the same caller options; offsets are only
     used on a query's first start, later starts resume from the checkpoint.
+    'latest' means the instant of the first start of this ingest, kept beside
+    its checkpoints: both queries of a feed begin with the same record, as
+    long as the broker stamps records when it appends them.
     """
     from feedline.sources import read_kafka_stream
 
     def start_of(label: str):
         by_feed = not isinstance(starting_offsets, str) and any(isinstance(k, str) for k in starting_offsets)
-        return starting_offsets.get(label, "latest") if by_feed else starting_offsets
+        start = starting_offsets.get(label, "latest") if by_feed else starting_offsets
+        return datetime.fromisoformat(now) if start == "latest" else start
+
+    now = decided_once(spark, f"{checkpoint_root.rstrip('/')}/start", lambda: datetime.now(timezone.utc).isoformat())
 
     def read(label: str) -> DataFrame:
         return read_kafka_stream(spark, bootstrap_servers, specs[label].topic, start_of(label), False, kafka_options)

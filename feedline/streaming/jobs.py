@@ -12,20 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.functions import clock_column
+from feedline.operators.audit import reconcile
 from feedline.operators.dedup import keep_latest, one_copy
+from feedline.operators.envelope import union_feeds
 from feedline.operators.parse import parse_records, route_valid
 from feedline.operators.progress import METRIC_COLUMNS, metric_rows, parse_progress
 from feedline.operators.quality import clean_rows
 from feedline.plans.feeds import REPLAY_CLOCK, Clock, topic_path
-from feedline.plans.ingest_job import content_id, read_dead_letters, read_envelopes
+from feedline.plans.ingest_job import content_id, read_dead_letters, read_envelopes, topic_tables
 from feedline.plans.progress_queries import progress_log_path
 from feedline.session import new_work_dir
 from feedline.sinks.parquet import AVAILABLE_NOW, pace, write_dlq_stream, write_run
-from feedline.sources import read_topic_files_stream
+from feedline.sources import distinct_records, from_offsets, read_topic_files_stream
 from feedline.sources.topic import stream_glob
 from feedline.spec import FEEDS, SALES, SOCIAL, WEB, FeedSpec
 from feedline.streaming.ingest import clean_stream, reject_stream, start_feed_ingest, start_unified_ingest
+from feedline.streaming.hours import read_hourly_counts, start_hourly_counts
 from feedline.streaming.revenue import CHANGES, revenue_by_hour, revenue_changes
+from feedline.streaming.start import decided_once, present_end
 
 PROGRESS_LOG_SCHEMA = "app_name string, polled_at timestamp, progress string"
 
@@ -205,3 +210,48 @@ def live_revenue_by_hour(spark: SparkSession, base: str) -> DataFrame:
     out, _, checkpoints = _work(spark, "live-revenue")
     _drain(revenue_changes(topic_stream(spark, base, SALES)), out, checkpoints)
     return revenue_by_hour(spark.read.schema(CHANGES).parquet(out))
+
+
+# ---------------------------------------------------------------- complete hours
+
+def hourly_counts_published(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct keys per feed and complete event hour, published by one stream per feed."""
+    out, _, checkpoints = _work(spark, "hourly-counts")
+    streams = {label: topic_stream(spark, base, spec) for label, spec in FEEDS.items()}
+    for query in start_hourly_counts(streams, out, checkpoints, AVAILABLE_NOW).values():
+        query.awaitTermination()
+    return read_hourly_counts(spark, out)
+
+
+# ---------------------------------------------------------------- from a common start
+
+#: Arrival time from which replays of a tailing ingest read.
+REPLAY_START = "2025-03-04T00:00:00Z"
+
+
+def unified_stream_from_latest(spark: SparkSession, base: str, since: Clock = REPLAY_START, clock: Clock = REPLAY_CLOCK) -> DataFrame:
+    """The continuous ingest of what arrives from an instant on, and its book balance per feed.
+
+    ``records`` and ``duplicates`` are counted in the topics, ``dead_letters``
+    and ``unified_rows`` in what the streams stored.
+    """
+    out, dlq, checkpoints = _work(spark, "stream-from-latest")
+    topics = topic_tables(spark, base)
+    start = decided_once(
+        spark, f"{checkpoints}/start", lambda: {label: present_end(records, clock_column(since)) for label, records in topics.items()}
+    )
+
+    def streams() -> dict[str, DataFrame]:
+        return {label: from_offsets(topic_stream(spark, base, spec), start[label]) for label, spec in FEEDS.items()}
+
+    start_unified_ingest(
+        streams(), streams(), out, dlq, checkpoints, trigger=AVAILABLE_NOW, dlq_trigger=AVAILABLE_NOW, clock=clock
+    ).await_all()
+    balance = union_feeds(
+        *[reconcile(distinct_records(parse_records(from_offsets(records, start[label]), FEEDS[label])), FEEDS[label]) for label, records in topics.items()]
+    )
+    stored = read_envelopes(spark, out).groupBy(F.col("source").alias("feed")).agg(F.count("*").alias("unified_rows"))
+    letters = read_dead_letters(spark, dlq).groupBy("feed").agg(F.count("*").alias("dead_letters"))
+    return balance.join(stored, "feed", "left").join(letters, "feed", "left").select(
+        "feed", "records", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("dead_letters", "unified_rows")], "duplicates"
+    )
