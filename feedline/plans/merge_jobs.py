@@ -8,17 +8,15 @@ the new records fall into.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import utc_day
 from feedline.operators.dedup import keep_latest
-from feedline.operators.envelope import ENVELOPE_COLUMNS, union_feeds
+from feedline.operators.envelope import ENVELOPE_COLUMNS
 from feedline.operators.scoring import ClientFactory, score_endpoint
 from feedline.parted_table import PartedTable
-from feedline.plans.feeds import REPLAY_CLOCK, Clock
+from feedline.plans.feeds import REPLAY_CLOCK
 from feedline.plans.ingest_job import topic_tables
 from feedline.plans.table_jobs import UNIFIED_SCHEMA, accepted_rows
 from feedline.plans.upkeep import envelope_key
@@ -52,21 +50,21 @@ def merged_table(spark: SparkSession, root: str) -> PartedTable:
     return PartedTable(spark, root, MERGED_SCHEMA)
 
 
-def merge_arrivals(table: PartedTable, topics: Mapping[str, DataFrame], clock: Clock = None, parts: int = 16) -> DataFrame:
-    """Merge new topic records into the table; the latest arrival of every key stays.
+def merge_arrivals(table: PartedTable, rows: DataFrame, parts: int = 16) -> DataFrame:
+    """Merge newly arrived rows into the table; the latest arrival of every key stays.
 
-    Returns per source with accepted records the keys ``inserted``,
-    ``updated`` (another value than ``ingest_ts`` differs) and ``unchanged``,
-    and ``rows_after``.  ``parts`` must stay the same for one table.  The same
-    records can be merged again, and in any order.
+    ``rows`` are accepted records (:func:`feedline.plans.table_jobs.accepted_rows`),
+    repeated keys included.  They are read twice, so store them first.  Returns
+    per source that occurs in them the keys ``inserted``, ``updated`` (another
+    value than ``ingest_ts`` differs) and ``unchanged``, and ``rows_after``.
+    ``parts`` must stay the same for one table.  The same rows can be merged
+    again, and in any order.
     """
-    rows = accepted_rows(topics, clock).withColumn("key", envelope_key())
-    path = new_work_dir(table.spark, "arrivals")
-    keep_latest(rows, ("key",)).withColumn("part", part_of(F.col("key"), parts)).write.parquet(path)
-    new = table.spark.read.schema(f"{UNIFIED_SCHEMA}, key string, part string").parquet(path)
-    touched = [r.part for r in new.select("part").distinct().collect()]  # names of parts
+    arrived = rows.withColumn("key", envelope_key()).withColumn("part", part_of(F.col("key"), parts))
+    touched = [r.part for r in arrived.select("part").distinct().collect()]  # names of parts
     if not touched:
         return table.spark.createDataFrame([], "source string, inserted long, updated long, unchanged long, rows_after long")
+    new = keep_latest(arrived, ("part", "key"))
     columns = [*ENVELOPE_COLUMNS, *ARRIVAL_ORDER]
     old = table.read(touched).withColumn("key", envelope_key())
 
@@ -96,17 +94,15 @@ def merge_arrivals(table: PartedTable, topics: Mapping[str, DataFrame], clock: C
 
 def unified_daily_merge(spark: SparkSession, base: str) -> DataFrame:
     """The captured topics merged day by day of arrival into a new table: what every day changed, per source."""
-    table = merged_table(spark, new_work_dir(spark, "daily-merge"))
-    topics = topic_tables(spark, base)
-    day = utc_day("arrival_ts")
-    days = union_feeds(*[records.select(day.alias("day")) for records in topics.values()]).distinct().where("day IS NOT NULL")
+    work = new_work_dir(spark, "daily-merge")
+    table = merged_table(spark, f"{work}/merged")
+    rows = accepted_rows(topic_tables(spark, base), REPLAY_CLOCK)
+    rows.withColumn("day", utc_day("arrival_ts")).write.partitionBy("day").parquet(f"{work}/arrivals")
+    arrivals = spark.read.schema(f"{UNIFIED_SCHEMA}, day int").parquet(f"{work}/arrivals")
     reports = []
-    for (d,) in sorted(days.collect()):  # one entry per day
-        start = F.timestamp_seconds(F.lit(d * 86_400))
-        end = F.timestamp_seconds(F.lit((d + 1) * 86_400))
-        arrived = {label: records.where((F.col("arrival_ts") >= start) & (F.col("arrival_ts") < end)) for label, records in topics.items()}
-        merged = merge_arrivals(table, arrived, REPLAY_CLOCK)
-        reports += [(d, *r) for r in merged.collect()]  # one row per feed
+    for (day,) in sorted(arrivals.select("day").where("day IS NOT NULL").distinct().collect()):  # one entry per day
+        merged = merge_arrivals(table, arrivals.where(F.col("day") == day).drop("day"))
+        reports += [(day, *r) for r in merged.collect()]  # one row per feed
     report = spark.createDataFrame(reports, "day int, source string, inserted long, updated long, unchanged long, rows_after long")
     return report.withColumn("day", F.date_from_unix_date("day"))
 

@@ -59,18 +59,22 @@ def test_merges_equal_a_rebuild_and_leave_other_parts_alone(spark, data_dir, scr
     table = merge_jobs.merged_table(spark, scratch)
     first = F.lit("2025-03-04").cast("timestamp")
     batches = [{k: t.where(c) for k, t in topics.items()} for c in (F.col("arrival_ts") >= first, F.col("arrival_ts") < first)]
-    merge_jobs.merge_arrivals(table, batches[0], REPLAY_CLOCK)
+
+    def merge(arrived, clock=REPLAY_CLOCK):
+        return merge_jobs.merge_arrivals(table, table_jobs.accepted_rows(arrived, clock))
+
+    merge(batches[0])
     few = {k: t.limit(3) for k, t in batches[1].items()}
     before = table.versions()
-    merge_jobs.merge_arrivals(table, few, REPLAY_CLOCK)
+    merge(few)
     after = table.versions()
     assert 0 < sum(after[p] != before.get(p) for p in after) <= 9 < len(after)
-    merge_jobs.merge_arrivals(table, batches[1], REPLAY_CLOCK)  # earlier arrivals merged last
+    merge(batches[1])  # earlier arrivals merged last
     rebuilt = table_jobs.latest_rows(table_jobs.accepted_rows(topics, REPLAY_CLOCK))
     assert rows(table.read().select(*ENVELOPE)) == rows(rebuilt.select(*ENVELOPE))
-    again = merge_jobs.merge_arrivals(table, batches[0], "2030-01-01T00:00:00Z").collect()
+    again = merge(batches[0], "2030-01-01T00:00:00Z").collect()
     assert again and not any(r.inserted or r.updated for r in again)
-    assert merge_jobs.merge_arrivals(table, {k: t.limit(0) for k, t in topics.items()}).count() == 0
+    assert merge({k: t.limit(0) for k, t in topics.items()}).count() == 0
 
 
 def test_a_stopped_merge_leaves_no_trace(spark, scratch):
