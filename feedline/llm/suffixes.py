@@ -12,10 +12,9 @@ anchors, so segments that could share a window meet under one key.
 Anchor hashes are exchanged first.  Only segments whose anchor occurs in
 another document travel with their text.  An anchor with very many segments,
 a common string in unlike contexts, would bring them all to one task; each of
-its windows travels alone instead, under a key of its own.  Where segments meet, bucket-pointer
-refinement groups equal windows: buckets of 8-byte grams are refined by the
-bucket numbers of later offsets, and each result is used again for strings
-twice as long.
+its windows travels alone instead, under a key of its own.  Where segments
+meet, a hash groups their windows, and each is compared byte by byte with the
+first of its group.
 """
 
 from __future__ import annotations
@@ -61,14 +60,13 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return out ^ (out >> np.uint64(32))
 
 
-def anchors(hashes: np.ndarray, width: int) -> np.ndarray:
-    """Position of the smallest (then leftmost) of ``width`` consecutive hashes, for every window."""
-    at, done = np.arange(len(hashes)), 1
+def smallest_of(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of ``width`` consecutive hashes, for every window."""
+    out, done = hashes, 1
     while done < width:
         step = min(done, width - done)
-        left, right = at[:-step], at[step:]
-        at, done = np.where(hashes[right] < hashes[left], right, left), done + step
-    return at
+        out, done = np.minimum(out[:-step], out[step:]), done + step
+    return out
 
 
 def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,14 +77,10 @@ def segments(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     if len(text) < length:
         none = np.zeros(0, np.int64)
         return none, none, none
-    hashes = gram_hashes(np.frombuffer(text, np.uint8))
-    at = anchors(hashes, length - GRAM + 1)
-    first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    found = hashes[at[first]]
-    new = np.r_[True, found[1:] != found[:-1]]
-    first, found = first[new], found[new]
-    last = np.r_[first[1:], len(at)] - 1
-    return (found << np.uint64(UNUSED_BITS)).view(np.int64), first, last + length
+    smallest = smallest_of(gram_hashes(np.frombuffer(text, np.uint8)), length - GRAM + 1)
+    first = np.concatenate([[0], np.flatnonzero(smallest[1:] != smallest[:-1]) + 1])
+    stop = np.append(first[1:], len(smallest)) + (length - 1)
+    return (smallest[first] << np.uint64(UNUSED_BITS)).view(np.int64), first, stop
 
 
 def anchor_counts(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +97,32 @@ def short(anchors: np.ndarray) -> np.ndarray:
     return (anchors >> UNUSED_BITS) % (1 << 31)
 
 
-def window_buckets(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A number per window of ``length`` bytes from ``starts``; equal windows have equal numbers.
+def among(keys: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are listed."""
+    if not len(listed):
+        return np.zeros(len(keys), bool)
+    listed = np.sort(listed)
+    return listed[np.minimum(np.searchsorted(listed, keys), len(listed) - 1)] == keys
 
-    ``data`` needs ``length`` bytes of padding at its end.
+
+def first_equal(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """For every window of ``length`` bytes from ``starts``, the number of the first window that equals it.
+
+    Windows are grouped by a hash, and every window is then compared with the
+    first of its group.  ``data`` needs ``length`` bytes of padding at its end.
     """
     grams = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(np.uint64).ravel()
-    buckets, size = np.unique(grams, return_inverse=True)[1].astype(np.int64), 8
-    while size * 2 < length:
-        pairs = buckets[:-size] * len(data) + buckets[size:]
-        buckets, size = np.unique(pairs, return_inverse=True)[1], size * 2
-    return np.unique(buckets[starts] * len(data) + buckets[starts + length - size], return_inverse=True)[1]
+    parts = [grams[starts + at] for at in (*range(0, length - 8, 8), length - 8)]
+    hashes = np.zeros(len(starts), np.uint64)
+    for part in parts:
+        hashes = (hashes ^ part) * np.uint64(BASE)
+        hashes ^= hashes >> np.uint64(32)
+    groups = pc.dictionary_encode(pa.array(hashes)).indices.to_numpy()  # numbered as they appear
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(groups), prepend=-1))[groups]
+    if all((part == part[first]).all() for part in parts):
+        return first
+    _, first, groups = np.unique(np.stack(parts, axis=1), axis=0, return_index=True, return_inverse=True)
+    return first[groups.ravel()]  # unlike windows had one hash
 
 
 def _ask(length: int):
@@ -159,20 +168,21 @@ def _send(length: int):
             seen: dict[bytes, int] = {}
             ids, listed = batch.column(0).to_pylist(), batch.column(2)
             rows: list[list] = []
+            whole: list[tuple[int, int, int, bytes]] = []  # anchor, document, start and text of segments that travel whole
             for row in sorted((r for r in range(len(ids)) if listed[r].is_valid), key=ids.__getitem__):
                 text, doc_id = utf8(batch.column(1)[row]), ids[row]
                 settled: list[list[int]] = []
                 alone: dict[bytes, list] = {}  # the last row of each window sent alone
                 found = segments(text, length)
                 keys, wanted = short(found[0]), listed[row].values.to_numpy()
-                crowded = np.isin(keys, ~wanted[wanted < 0])
-                recurs = crowded | np.isin(keys, wanted)
+                crowded = among(keys, ~wanted[wanted < 0])
+                recurs = crowded | among(keys, wanted)
                 for anchor, start, stop, spread in zip(*(x[recurs].tolist() for x in (keys, *found[1:], crowded)), strict=True):
                     segment = text[start:stop]
                     if seen.setdefault(segment, doc_id) != doc_id:
                         settle(settled, start, stop)
                     elif not spread:
-                        rows.append([anchor, doc_id, start, 0, segment])
+                        whole.append((anchor, doc_id, start, segment))
                     else:
                         for at in range(start, stop - length + 1):
                             window = text[at : at + length]
@@ -185,12 +195,16 @@ def _send(length: int):
                                 key = ~(int.from_bytes(digest[:4]) >> 1)
                                 alone[window] = [key, doc_id, at, at + length, digest]
                                 rows.append(alone[window])
-                    if len(rows) > 100_000:
-                        yield sent(rows)
-                        rows, alone = [], {}
-                    if len(seen) > REMEMBERED:
-                        seen = {}
+                        if len(rows) > 100_000:
+                            yield sent(rows)
+                            rows, alone = [], {}
+                if len(whole) > 50_000:
+                    yield sent_whole(whole)
+                    whole = []
+                if len(seen) > REMEMBERED:
+                    seen = {}
                 rows += [[doc_id % (1 << 31), doc_id, start, stop, None] for start, stop in settled]
+            yield sent_whole(whole)
             yield sent(rows)
 
     def settle(settled: list[list[int]], start: int, stop: int) -> None:
@@ -199,8 +213,14 @@ def _send(length: int):
         else:
             settled.append([start, stop])
 
+    def sent_whole(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
+        anchor, doc, start, segment = zip(*rows, strict=True) if rows else [()] * 4
+        return batch_of([anchor, doc, start, np.zeros(len(rows), np.int64), segment])
+
     def sent(rows: list[list]) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True)) or [[]] * 5
+        return batch_of(list(zip(*rows, strict=True)) or [[]] * 5)
+
+    def batch_of(columns: list) -> pa.RecordBatch:
         kinds = [pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["anchor", "doc_id", "start", "stop", "segment"]
@@ -227,10 +247,10 @@ def _meet(length: int):
             counts = sizes - length + 1  # windows of each segment
             row = np.repeat(np.arange(len(rows)), counts)
             inside = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-            bucket = window_buckets(data, (np.cumsum(sizes) - sizes)[row] + inside, length)
-            smallest = np.full(int(bucket.max()) + 1, np.iinfo(np.int64).max)
-            np.minimum.at(smallest, bucket, doc[rows][row])
-            gone = np.flatnonzero(smallest[bucket] < doc[rows][row])
+            # Equal windows share their anchor, so the first of them is in the document with the smallest id.
+            earliest = first_equal(data, (np.cumsum(sizes) - sizes)[row] + inside, length)
+            of = doc[rows][row]
+            gone = np.flatnonzero(of[earliest] < of)
             first = np.r_[True, (np.diff(gone) != 1) | (np.diff(row[gone]) != 0)][: len(gone)]
             last = np.r_[first[1:], True][: len(gone)]
             at, to = gone[first], gone[last]

@@ -147,6 +147,17 @@ def test_a_run_of_one_character_is_one_segment():
     assert len(suffixes.segments(b"-" * 1000, 50)[0]) == 1
 
 
+@pytest.mark.parametrize("base", [suffixes.BASE, 0])
+def test_equal_windows_are_found_whatever_their_hashes(monkeypatch, base):
+    monkeypatch.setattr(suffixes, "BASE", base)  # 0 gives all windows one hash
+    data = np.random.default_rng(5).integers(0, 2, 3000).astype(np.uint8)
+    data[2000:2400] = data[100:500]
+    starts = np.arange(0, 2950)
+    found = suffixes.first_equal(np.r_[data, np.zeros(50, np.uint8)], starts, 50)
+    first: dict[bytes, int] = {}
+    assert found.tolist() == [first.setdefault(data[at : at + 50].tobytes(), at) for at in starts.tolist()]
+
+
 def test_token_shards(spark, docs, empty, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokens.write_shards(docs, f"{scratch}/shards", path, end_id=2)
