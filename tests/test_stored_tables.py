@@ -183,6 +183,16 @@ def test_revenue_follows_corrections_over_triggers_and_a_restart(spark, base, sc
     assert all(got[k] == (v[0], v[1], pytest.approx(v[2], rel=1e-9)) for k, v in want.items())
 
 
+def test_revenue_remembers_transactions_in_groups(spark, base, scratch):
+    stream = read_topic_files_stream(spark, f"{base}/{{{SALES.topic}.parquet}}")
+    changes = revenue_changes(stream, groups=4).writeStream.trigger(**pace(AVAILABLE_NOW))
+    query = changes.start(f"{scratch}/out", "parquet", checkpointLocation=f"{scratch}/checkpoint")
+    query.awaitTermination()
+    assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.stateOperators) == 4
+    held = spark.read.schema(CHANGES).parquet(f"{scratch}/out").agg(F.sum("sign")).first()[0]
+    assert held == len(brute.clean(base, "sales"))
+
+
 def json_type(v):
     names = {type(None): "null", bool: "boolean", str: "string", int: "number", float: "number", dict: "object"}
     return names.get(type(v), "array")
