@@ -13,7 +13,7 @@ from feedline.operators.members import read_tolerantly
 from feedline.plans import batch_queries, table_jobs
 from feedline.plans.feeds import REPLAY_CLOCK, all_rejects
 from feedline.plans.ingest_job import topic_tables
-from feedline.sinks.parquet import AVAILABLE_NOW, pace
+from feedline.sinks.parquet import AVAILABLE_NOW, balanced, pace
 from feedline.sources import read_topic_files_stream, read_topic_table
 from feedline.spec import FEEDS, SALES
 from feedline.streaming.revenue import CHANGES, revenue_by_hour, revenue_changes
@@ -183,14 +183,40 @@ def test_revenue_follows_corrections_over_triggers_and_a_restart(spark, base, sc
     assert all(got[k] == (v[0], v[1], pytest.approx(v[2], rel=1e-9)) for k, v in want.items())
 
 
-def test_revenue_remembers_transactions_in_groups(spark, base, scratch):
-    stream = read_topic_files_stream(spark, f"{base}/{{{SALES.topic}.parquet}}")
-    changes = revenue_changes(stream, groups=4).writeStream.trigger(**pace(AVAILABLE_NOW))
+def made_up_sales(spark, n):
+    """Sales records of ``n`` transactions, made up for these tests."""
+    text = F.format_string('{"timestamp":"2025-03-01T10:00:00Z","transaction_id":"t%d","user_id":"u","product_id":"p","price":2,"extra":1}', "id")
+    return spark.range(n).select(
+        F.lit(None).cast("binary").alias("key"), text.cast("binary").alias("value"), F.lit(SALES.topic).alias("topic"), F.lit(0).alias("partition"),
+        F.col("id").alias("offset"), F.timestamp_seconds("id").alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+
+
+def test_revenue_remembers_transactions_in_groups(spark, scratch):
+    made_up_sales(spark, 200).write.parquet(f"{scratch}/topic")
+    changes = revenue_changes(read_topic_files_stream(spark, f"{scratch}/topic"), groups=4).writeStream.trigger(**pace(AVAILABLE_NOW))
     query = changes.start(f"{scratch}/out", "parquet", checkpointLocation=f"{scratch}/checkpoint")
     query.awaitTermination()
     assert sum(p.stateOperators[0].numRowsUpdated for p in query.recentProgress if p.stateOperators) == 4
-    held = spark.read.schema(CHANGES).parquet(f"{scratch}/out").agg(F.sum("sign")).first()[0]
-    assert held == len(brute.clean(base, "sales"))
+    (total,) = revenue_by_hour(spark.read.schema(CHANGES).parquet(f"{scratch}/out")).collect()
+    assert tuple(total[1:]) == (None, 200, 200, 400.0)
+
+
+def test_rows_without_a_user_do_not_meet(spark):
+    rows = spark.range(30).select("id", F.lit('{"url":"/"}').alias("payload_json"))
+    assert table_jobs.by_user(rows).select("_user").distinct().count() == 30
+    users = spark.createDataFrame([("7",), (None,)], "user_id string")
+    assert table_jobs.without_users(rows, users).count() == 30
+
+
+def test_rows_of_one_source_are_written_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        dealt = balanced(spark.range(1000).withColumn("source", F.lit("web")), "source")
+        assert dealt.select(F.spark_partition_id()).distinct().count() > 1
+        assert dealt.columns == ["id", "source"]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def json_type(v):
