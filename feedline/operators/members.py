@@ -56,23 +56,29 @@ def schema_drift(records: DataFrame, spec: FeedSpec) -> DataFrame:
     last arrived.  A name repeated in a record counts once per type.
     """
     distinct = one_copy(records.select("partition", "offset", "arrival_ts", decode_utf8("value").alias("payload")))
-    member = distinct.select("partition", "offset", "arrival_ts", F.explode(F.array(members("payload"))).alias("members")).select(
-        "partition", "offset", "arrival_ts", F.explode("members").alias("m")
-    )
-    read = [F.when(F.col("m.name") == f.name, value_of(f.dataType, F.col("m.kind"), F.col("m.text")).isNotNull()) for f in spec.schema.fields]
-    found = member.select(
-        "partition", "offset", "arrival_ts", F.col("m.name").alias("field"), json_type(F.col("m.kind")).alias("json_type"),
-        (~F.coalesce(*read) & (F.col("m.kind") != "VOID")).alias("unreadable"),
-    )
-    once = found.groupBy("partition", "offset", "arrival_ts", "field", "json_type").agg(F.max("unreadable").alias("unreadable"))
-    return once.groupBy("field", "json_type").agg(
+    read = distinct.select("arrival_ts", F.explode(F.array(members("payload"))).alias("members"))
+
+    def unreadable(m: Column) -> Column:
+        values = [F.when(m["name"] == f.name, value_of(f.dataType, m["kind"], m["text"]).isNotNull()) for f in spec.schema.fields]
+        return ~F.coalesce(*values, F.lit(True)) & (m["kind"] != "VOID")
+
+    def once(found: Column) -> Column:  # as texts, which are compared by hash
+        return F.array_distinct(F.transform(found, lambda m: F.concat_ws(" ", json_type(m["kind"]), m["name"])))
+
+    # Repeats are dropped inside each record, so that only sums per name and type are kept and shuffled.
+    kinds = read.select("arrival_ts", once(F.col("members")).alias("all"), once(F.filter("members", unreadable)).alias("bad"))
+    found = kinds.select("arrival_ts", "bad", F.explode("all").alias("kind"))
+    declared = F.col("field").isin(*spec.fields)
+    return found.groupBy("kind").agg(
         F.count("*").alias("records"),
-        F.sum(F.col("unreadable").cast("long")).alias("unreadable"),
+        F.count_if(F.array_contains("bad", F.col("kind"))).alias("unreadable"),
         F.min("arrival_ts").alias("first_arrival"),
         F.max("arrival_ts").alias("last_arrival"),
+    ).withColumns(
+        {"json_type": F.substring_index("kind", " ", 1), "field": F.expr("substring(kind, instr(kind, ' ') + 1)")}
     ).select(
-        F.lit(spec.label).alias("feed"), "field", "json_type", F.col("field").isin(*spec.fields).alias("declared"),
-        "records", "unreadable", "first_arrival", "last_arrival",
+        F.lit(spec.label).alias("feed"), "field", "json_type", declared.alias("declared"),
+        "records", F.when(declared, F.col("unreadable")).alias("unreadable"), "first_arrival", "last_arrival",
     )
 
 

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedline.operators.members import read_tolerantly
+from feedline.operators.members import read_tolerantly, schema_drift
 from feedline.plans import batch_queries, table_jobs
 from feedline.plans.feeds import REPLAY_CLOCK, all_rejects
 from feedline.plans.ingest_job import topic_tables
@@ -202,6 +202,15 @@ def test_revenue_remembers_transactions_in_groups(spark, scratch):
     assert tuple(total[1:]) == (None, 200, 200, 400.0)
 
 
+def test_schema_drift_sums_up_without_a_group_per_record(spark):
+    records = made_up_sales(spark, 50).withColumnRenamed("timestamp", "arrival_ts")
+    drift = schema_drift(records, SALES)
+    assert {(r.field, r.json_type): (r.declared, r.records, r.unreadable) for r in drift.collect()}["extra", "number"] == (False, 50, None)
+    plan = drift._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert groups and not any("offset" in line.split("],")[0] for line in groups)
+
+
 def test_rows_without_a_user_do_not_meet(spark):
     rows = spark.range(30).select("id", F.lit('{"url":"/"}').alias("payload_json"))
     assert table_jobs.by_user(rows).select("_user").distinct().count() == 30
