@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from feedline import session
 from feedline.operators.members import read_tolerantly, schema_drift
 from feedline.plans import batch_queries, table_jobs
 from feedline.plans.feeds import REPLAY_CLOCK, all_rejects
@@ -218,6 +219,35 @@ def test_rows_without_a_user_do_not_meet(spark):
     assert table_jobs.without_users(rows, users).count() == 30
 
 
+def test_a_busy_user_is_dealt_out_and_erased(spark):
+    """Made-up rows: half of them name one user, and every key arrives twice."""
+    user = F.when(F.col("id") % 2 == 0, F.lit("7")).otherwise(F.col("id").cast("string"))
+    payload = F.to_json(F.struct((F.col("id") % 2000).cast("string").alias("transaction_id"), user.alias("user_id")))
+    arrival = F.timestamp_seconds(F.col("id"))
+    rows = spark.range(4000).select(
+        arrival.alias("timestamp"), arrival.alias("ingest_ts"), F.when(F.col("id") >= 0, "sales").alias("source"), payload.alias("payload_json"),
+        arrival.alias("arrival_ts"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+    )
+    busy = table_jobs.by_user(rows).where(table_jobs.user_of() == "7")
+    assert busy.groupBy("_user").count().agg(F.max("count")).first()[0] < 400
+    latest = table_jobs.latest_without(rows, None, 10)
+    assert {r.offset for r in latest.collect()} == set(range(2000, 4000))
+    shares = [r["count"] for r in latest.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 10 and max(shares) < 400
+    users = spark.createDataFrame([("7",), (None,)], "user_id string")
+    assert {r.offset for r in table_jobs.latest_without(rows, users, 10).collect()} == set(range(2001, 4000, 2))
+
+
+def test_upkeep_sorts_a_fixed_number_of_rows_in_a_task(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    topics = topic_tables(spark, f"{data_dir}/odd")
+    table = table_jobs.unified_table(spark, scratch)
+    table_jobs.tidy(table, topics, REPLAY_CLOCK)
+    files = glob.glob(f"{scratch}/snapshots/version=1/source=*/*.parquet")
+    assert max(pq.read_metadata(f).num_rows for f in files) <= 400
+    assert rows(table.read().select(*ENVELOPE)) == rows(batch_queries.union_all_feeds(spark, f"{data_dir}/odd"))
+
+
 def test_rows_of_one_source_are_written_by_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
