@@ -53,12 +53,18 @@ class PartedTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", f"{self.root}/rows").parquet(*paths)
 
-    def replace_parts(self, rows: DataFrame) -> int:
-        """Put ``rows`` (with ``part``) in place of all that their parts held; returns the new version."""
+    def replace_parts(self, rows: DataFrame, dealt: bool = False) -> int:
+        """Put ``rows`` (with ``part``) in place of all that their parts held; returns the new version.
+
+        Every task writes a file for each part it has rows of.  Rows that are
+        ``dealt`` out by part already are written where they are.
+        """
         version = max(self.versions().values(), default=0) + 1
         folder = f"{self.root}/rows/version={version}"
         names = self.spark.createDataFrame([], self.schema).columns
-        rows.select(*names, "part").hint("rebalance", "part").write.mode("overwrite").partitionBy("part").parquet(folder)
+        whole = rows.select(*names, "part")
+        placed = whole if dealt else whole.hint("rebalance", "part")
+        placed.write.mode("overwrite").option("compression", "zstd").partitionBy("part").parquet(folder)
         written = self.spark.read.schema(f"{self.schema}, part string").parquet(folder).select("part").distinct()
         entry = written.select(F.lit(version).cast("long").alias("version"), "part")
         entry.coalesce(1).write.mode("append").parquet(f"{self.root}/versions")

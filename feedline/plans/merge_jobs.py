@@ -8,7 +8,7 @@ the new records fall into.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.functions import utc_day
@@ -20,7 +20,7 @@ from feedline.plans.feeds import REPLAY_CLOCK
 from feedline.plans.ingest_job import topic_tables
 from feedline.plans.table_jobs import UNIFIED_SCHEMA, accepted_rows
 from feedline.plans.upkeep import envelope_key
-from feedline.session import new_work_dir
+from feedline.session import new_work_dir, tasks_for
 from feedline.spec import ARRIVAL_ORDER, FEEDS
 
 #: ``change`` says what the version that wrote a row did to it.
@@ -54,38 +54,39 @@ def merge_arrivals(table: PartedTable, rows: DataFrame, parts: int = 16) -> Data
     """Merge newly arrived rows into the table; the latest arrival of every key stays.
 
     ``rows`` are accepted records (:func:`feedline.plans.table_jobs.accepted_rows`),
-    repeated keys included.  They are read twice, so store them first.  Returns
+    repeated keys included.  They are read several times, so store them first.  Returns
     per source that occurs in them the keys ``inserted``, ``updated`` (another
     value than ``ingest_ts`` differs) and ``unchanged``, and ``rows_after``.
     ``parts`` must stay the same for one table.  The same rows can be merged
     again, and in any order.
     """
     arrived = rows.withColumn("key", envelope_key()).withColumn("part", part_of(F.col("key"), parts))
-    touched = [r.part for r in arrived.select("part").distinct().collect()]  # names of parts
+    touched = {r.part: r["count"] for r in arrived.groupBy("part").count().collect()}  # names of parts
     if not touched:
         return table.spark.createDataFrame([], "source string, inserted long, updated long, unchanged long, rows_after long")
-    new = keep_latest(arrived, ("part", "key"))
-    columns = [*ENVELOPE_COLUMNS, *ARRIVAL_ORDER]
-    old = table.read(touched).withColumn("key", envelope_key())
-
-    def whole(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("part", "key", F.struct(*columns).alias(name))
-
-    def arrival(name: str) -> Column:
-        return F.struct(*[F.col(f"{name}.{c}") for c in ARRIVAL_ORDER])
-
-    def differs(by: Column) -> Column:
-        return F.when(by, F.lit(UPDATED)).otherwise(F.lit(UNCHANGED))
-
-    same = F.col("new.timestamp").eqNullSafe(F.col("old.timestamp")) & (without_ingest_time("new.payload_json") == without_ingest_time("old.payload_json"))
-    later = F.col("old").isNull() | (arrival("new") > arrival("old"))
+    held = table.read(touched)
+    columns = ["part", "key", *ENVELOPE_COLUMNS, *ARRIVAL_ORDER]
+    new = keep_latest(arrived, ("part", "key")).select(*columns, F.lit(True).alias("new"))
+    old = held.withColumn("key", envelope_key()).select(*columns, F.lit(False).alias("new"))
+    # One exchange brings the rows of a key together and each part into few tasks, which also write it.  Neighbours
+    # by key, such as the hits of a session, are alike and take little room.
+    tasks = tasks_for(table.spark, sum(touched.values()) + held.count())
+    both = old.unionByName(new).repartitionByRange(tasks, "part", "key")
+    latest_first = Window.partitionBy("part", "key").orderBy(*[F.desc(c) for c in ARRIVAL_ORDER], "new")
+
+    def other(column: str) -> Column:
+        return F.lead(column).over(latest_first)
+
+    ranked = both.withColumns(
+        {"rank": F.row_number().over(latest_first), "other_new": other("new"), "other_time": other("timestamp"), "other_payload": other("payload_json")}
+    )
+    same = F.col("timestamp").eqNullSafe(F.col("other_time")) & (without_ingest_time("payload_json") == without_ingest_time("other_payload"))
     change = (
-        F.when(F.col("old").isNull(), F.lit(INSERTED))
-        .when(F.col("new").isNotNull(), differs(later & ~same))
+        F.when(F.col("new") & F.col("other_new").isNull(), F.lit(INSERTED))
+        .when(F.col("new") & ~same, F.lit(UPDATED))
+        .when(F.col("new") | F.col("other_new"), F.lit(UNCHANGED))
     )
-    both = whole(new, "new").join(whole(old, "old"), ["part", "key"], "full")
-    merged = both.select("part", F.when(F.col("new").isNotNull() & later, F.col("new")).otherwise(F.col("old")).alias("row"), change.alias("change"))
-    version = table.replace_parts(merged.select("row.*", "change", "part"))
+    version = table.replace_parts(ranked.where(F.col("rank") == 1).withColumn("change", change), dealt=True)
     now = F.col("version") == version
     counts = [F.count_if(now & (F.col("change") == c)).alias(c) for c in (INSERTED, UPDATED, UNCHANGED)]
     report = table.read().groupBy("source").agg(*counts, F.count("*").alias("rows_after"))
@@ -97,7 +98,7 @@ def unified_daily_merge(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "daily-merge")
     table = merged_table(spark, f"{work}/merged")
     rows = accepted_rows(topic_tables(spark, base), REPLAY_CLOCK)
-    rows.withColumn("day", utc_day("arrival_ts")).write.partitionBy("day").parquet(f"{work}/arrivals")
+    rows.withColumn("day", utc_day("arrival_ts")).write.option("compression", "zstd").partitionBy("day").parquet(f"{work}/arrivals")
     arrivals = spark.read.schema(f"{UNIFIED_SCHEMA}, day int").parquet(f"{work}/arrivals")
     reports = []
     for (day,) in sorted(arrivals.select("day").where("day IS NOT NULL").distinct().collect()):  # one entry per day

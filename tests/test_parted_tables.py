@@ -77,6 +77,23 @@ def test_merges_equal_a_rebuild_and_leave_other_parts_alone(spark, data_dir, scr
     assert merge({k: t.limit(0) for k, t in topics.items()}).count() == 0
 
 
+def test_stored_rows_are_exchanged_once_by_a_merge(spark, data_dir, scratch):
+    plans = []
+
+    class Watched(merge_jobs.PartedTable):
+        def replace_parts(self, rows, **options):
+            plans.append((rows._jdf.queryExecution().executedPlan().toString(), options))
+            return super().replace_parts(rows, **options)
+
+    table = Watched(spark, scratch, merge_jobs.MERGED_SCHEMA)
+    arrived = table_jobs.accepted_rows(topic_tables(spark, f"{data_dir}/odd"), REPLAY_CLOCK)
+    for _ in range(2):
+        merge_jobs.merge_arrivals(table, arrived)
+    plan, options = plans[1]
+    assert options == {"dealt": True}
+    assert plan.count("Exchange ") == 2  # one for the keys among the arrivals, one for all rows
+
+
 def test_a_stopped_merge_leaves_no_trace(spark, scratch):
     table = merge_jobs.PartedTable(spark, scratch, "n long")
     numbers = spark.range(20).select(F.col("id").alias("n"), (F.col("id") % 4).cast("string").alias("part"))
