@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm import langid, mixing, simhash, tokens, winnow
+from feedline.llm.batches import small_batches
 from feedline.llm.queries import held_out, table
 from feedline.llm.tables import stored
 from feedline.session import new_work_dir
@@ -85,5 +86,6 @@ def run(spark: SparkSession, base: str) -> DataFrame:
     """All stages over the ``documents`` table of ``base``; each stage's result is stored and read again."""
     docs = table(spark, base, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base), name.replace(" ", "-"))
+        with small_batches(spark):
+            docs = stored(stage(spark, docs, base), name.replace(" ", "-"))
     return docs

@@ -3,10 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+#: Bytes of text that travel to a Python worker at once.
+SENT = 1 << 22
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs that start inside send their rows to Python workers in batches of about ``SENT`` bytes.
+
+    Spark's own limits let thousands of long texts travel at once, and the
+    executor and each of its workers hold several such batches.  A limit that
+    the session sets itself stays.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(limit, None) is not None:
+        yield
+        return
+    spark.conf.set(limit, str(SENT))
+    try:
+        yield
+    finally:
+        spark.conf.unset(limit)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 21) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedline.llm.batches import blocks, utf8
+from feedline.llm.batches import blocks, small_batches, utf8
 from feedline.llm.graph import components
 from feedline.llm.tables import stored
 
@@ -188,7 +188,8 @@ def near_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shi
     without an id get the group of their fingerprint but never name one; the
     group is NULL if no row with that fingerprint has an id.
     """
-    rows = stored(with_fingerprints(docs, doc_id, text, shingle), "simhash")
+    with small_batches(docs.sparkSession):
+        rows = stored(with_fingerprints(docs, doc_id, text, shingle), "simhash")
     prints = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")), "simhash-distinct")
     links = near_links(prints.where(F.col("id").isNotNull()), max_bits)
     groups = prints.join(components(links), F.col("id") == F.col("node"), "left").select(

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedline.llm.batches import blocks
+from feedline.llm.batches import blocks, small_batches
 from feedline.llm.tables import offsets_of, stored
 
 #: Ids per shard; a longer document has a shard of its own.
@@ -308,7 +308,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int, doc_id
     made = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     ordered = made.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(_shards(tokenizer, end_id), SHARDS)
-    shards.write.option("compression", "zstd").parquet(path)
+    with small_batches(docs.sparkSession):
+        shards.write.option("compression", "zstd").parquet(path)
 
 
 def read_documents(shards: DataFrame) -> DataFrame:

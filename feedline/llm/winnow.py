@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedline.llm.batches import blocks, utf8
+from feedline.llm.batches import blocks, small_batches, utf8
 from feedline.llm.tables import stored
 
 #: Bits of the table of item fingerprints: 1 MB, whatever the number of items.
 FILTER_BITS = 1 << 23
+#: Bytes of text that are hashed at once; hashing takes about fifty times as much memory.
+BLOCK = 1 << 19
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Digits, lower-case letters and everything beyond ASCII are kept; capitals are lowered, the rest separates words.
 LETTERS = bytes(
@@ -133,7 +135,7 @@ def _suspects(known: np.ndarray, lengths: list[int], k: int):
         return np.flatnonzero(known[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches, 1):
+        for batch in blocks(batches, 1, BLOCK):
             texts = [words_of(t) for t in batch.column(1)]
             found = of_block(texts)
             yield pa.RecordBatch.from_arrays(
@@ -194,9 +196,10 @@ def contamination(
     find = _suspects(_filter_of(windows, FILTER_BITS), lengths, k)
     kind = docs.select(doc_id).schema[0].dataType.simpleString()
     schema = f"doc_id {kind}, n_words bigint, starts array<bigint>, prints array<bigint>, windows array<binary>"
-    looked = stored(
-        docs.select(doc_id, text).mapInArrow(find, schema).withColumn("row", F.monotonically_increasing_id()), "winnow-suspects"
-    )
+    with small_batches(docs.sparkSession):
+        looked = stored(
+            docs.select(doc_id, text).mapInArrow(find, schema).withColumn("row", F.monotonically_increasing_id()), "winnow-suspects"
+        )
     places = looked.select("row", F.explode(F.arrays_zip("starts", "prints", "windows")).alias("at")).select(
         "row", F.col("at.starts").alias("start"), F.col("at.prints").alias("print"), F.col("at.windows").alias("words")
     )
